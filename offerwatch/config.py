@@ -30,7 +30,7 @@ def output_root(spark: SparkSession, *parts: str) -> str:
 
 def checkpoint_root(spark: SparkSession, *parts: str) -> str:
     """Folder under the session's shared checkpoint dir; fails if the session names none."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at storage all executors share"

@@ -8,9 +8,12 @@ folder (`offerwatch.config.output_root`) and return it read back.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from offerwatch.config import output_root
+from offerwatch.config import checkpoint_root, output_root
 from offerwatch.operators import (
     decisions,
     funnel,
@@ -22,8 +25,14 @@ from offerwatch.operators import (
     response,
     sketches,
 )
+from offerwatch.plans import audit_run, incremental
 from offerwatch.plans.writing import write_table
-from offerwatch.sources import read_table
+from offerwatch.sources import curated, read_table
+from offerwatch.streaming import calls as stream_calls
+from offerwatch.streaming import decisions as stream_decisions
+from offerwatch.streaming import feeds
+from offerwatch.streaming import letters as stream_letters
+from offerwatch.streaming import monitor as stream_monitor
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -301,3 +310,103 @@ def approx_top_callers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_mismatch_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_mismatch_quantiles(*_t(spark, folder, "base", "decision", "change_record"))
+
+
+# -- runs that keep tables --------------------------------------------------------------------
+
+def load_campaign_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate the five feeds under the output folder and return the load report."""
+    return curated.load_campaign_tables(spark, folder, output_root(spark, "curated"))
+
+
+def campaign_audit_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run today's audit, keep its seven results, and return the run manifest."""
+    return audit_run.campaign_audit_run(spark, folder, output_root(spark, "audit_runs"))
+
+
+# -- incremental and streaming ----------------------------------------------------------------
+
+def _scope(spark: SparkSession, folder: str) -> str:
+    """A stable short name for a source folder and output location, so that stream progress
+    and the tables it describes always belong together and state of different sources never
+    mixes."""
+    ident = f"{folder.rstrip('/')}|{output_root(spark)}"
+    return hashlib.sha1(ident.encode()).hexdigest()[:12]
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
+def _feed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream a feed stored either as a folder of files or as one file in `folder`."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if _is_dir(spark, path):
+        return feeds.stream_feed(spark, path, name)
+    return feeds.stream_feed(spark, folder, name, file_filter=f"{name}.parquet")
+
+
+def _stream_paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    scope = _scope(spark, folder)
+    return output_root(spark, "streams", scope, name), checkpoint_root(spark, "streams", scope, name)
+
+
+def monitor_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the decision, letter and change feeds month by month into the monitor store."""
+    base, decision, letter, change = _t(spark, folder, *_MONITOR_INPUTS)
+    store = incremental.MonitorStore(spark, output_root(spark, "monitor_store", _scope(spark, folder)))
+    batches = incremental.monthly_batches(
+        {"decision": decision, "letter": letter, "change_record": change}
+    )
+    return incremental.replay(store, base, batches)
+
+
+def stream_daily_call_volume(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, folder, "daily_call_volume")
+    stream_calls.daily_call_volume_stream(_feed_stream(spark, folder, "call_record"), table, ckpt)
+    return spark.read.parquet(table)
+
+
+def stream_daily_responders(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, folder, "daily_responders")
+    stream_calls.daily_responders_stream(_feed_stream(spark, folder, "call_record"), table, ckpt)
+    return spark.read.parquet(table)
+
+
+def stream_hourly_calls_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, folder, "hourly_calls")
+    stream_calls.hourly_calls_watermarked(_feed_stream(spark, folder, "call_record"), table, ckpt)
+    try:
+        return spark.read.parquet(table).select(*stream_calls.HOURLY_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], stream_calls.HOURLY_SCHEMA)
+
+
+def stream_approval_rates(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, folder, "approval_rates")
+    stream_decisions.approval_rates_stream(_feed_stream(spark, folder, "decision"), table, ckpt)
+    return spark.read.parquet(table)
+
+
+def stream_wrong_language_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _stream_paths(spark, folder, "wrong_language_alerts")
+    decided = stream_letters.decided_population(*_t(spark, folder, "base", "decision"))
+    stream_letters.wrong_language_alerts_stream(
+        _feed_stream(spark, folder, "letter"), decided, table, ckpt
+    )
+    try:
+        return spark.read.parquet(table).select(*stream_letters.ALERT_COLUMNS)
+    except AnalysisException:
+        return wrong_language_letters(spark, folder).limit(0)
+
+
+def stream_monitor_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    store_dir, ckpt = _stream_paths(spark, folder, "monitor_store")
+    store = incremental.MonitorStore(spark, store_dir)
+    store.initialise(read_table(spark, folder, "base"))
+    streams = {name: _feed_stream(spark, folder, name) for name in incremental.FEEDS}
+    stream_monitor.monitor_upsert_stream(streams, store, ckpt)
+    return store.table()

@@ -1,0 +1,64 @@
+"""Letter-feed stream: an alert for each letter whose version contradicts the language."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offerwatch.functions.rules import wrong_language
+from offerwatch.operators.keys import KEY, decisions, letters
+from offerwatch.streaming.feeds import run_to_end
+
+ALERT_COLUMNS = (
+    "acct_num",
+    "decision_status",
+    "decision_date",
+    "letter_trigger_date",
+    "letter_code",
+    "language",
+    "check_language",
+)
+
+# A micro-batch's offending letters are broadcast into the join when there are at most this
+# many; above it both sides are shuffled on the account instead.
+BROADCAST_ALERT_ROWS = 1_000_000
+
+
+def decided_population(base: DataFrame, decision: DataFrame) -> DataFrame:
+    """Base rows paired with each of their decisions that has a status."""
+    d = decisions(decision, "decision_status", "decision_date").where(
+        F.col("decision_status").isNotNull()
+    )
+    return base.select(KEY).join(d, KEY)
+
+
+def wrong_language_alerts_stream(letter_stream: DataFrame, decided: DataFrame, alerts_path: str,
+                                 checkpoint: str) -> None:
+    """Append one alert per offending streamed letter and matching decided base row.
+
+    Each micro-batch keeps only deny-listed letters, then joins them with the static decided
+    population. The batch is counted first and broadcast when small, so the static side is
+    scanned but never shuffled. Alerts of a batch go to their own partition
+    (``batch_id=<n>``), replaced on replay, so each alert is stored once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        bad = letters(batch, "letter_trigger_date", "letter_code", "language").where(
+            wrong_language(F.col("language"), F.col("letter_code")) & F.col(KEY).isNotNull()
+        )
+        n = bad.count()
+        if n == 0:
+            return
+        side = F.broadcast(bad) if n <= BROADCAST_ALERT_ROWS else bad
+        alerts = decided.join(side, KEY).select(
+            *ALERT_COLUMNS[:-1], F.lit("Wrong").alias("check_language")
+        )
+        alerts.write.mode("overwrite").parquet(f"{alerts_path.rstrip('/')}/batch_id={batch_id}")
+
+    query = (
+        letter_stream.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
