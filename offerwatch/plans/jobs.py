@@ -21,9 +21,11 @@ from offerwatch.operators import (
     limits,
     monitor,
     preview,
+    propensity,
     quality,
     response,
     sketches,
+    smoothing,
 )
 from offerwatch.plans import audit_run, incremental
 from offerwatch.plans.writing import write_table
@@ -312,6 +314,45 @@ def approx_mismatch_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_mismatch_quantiles(*_t(spark, folder, "base", "decision", "change_record"))
 
 
+# -- models -----------------------------------------------------------------------------------
+
+def _model_paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    scope = _scope(spark, folder)
+    return output_root(spark, "models", scope, name), output_root(spark, "scores", scope, name)
+
+
+def response_propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit who-responds on base attributes, keep the model, and keep every account's score."""
+    base, calls = _t(spark, folder, "base", "call_record")
+    model_dir, table = _model_paths(spark, folder, "response_propensity")
+    model = propensity.fit_response_model(base, calls)
+    model.write().overwrite().save(model_dir)
+    return write_table(propensity.score(model, propensity.base_accounts(base)), table)
+
+
+def approval_propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit approve-or-decline on base attributes of decided accounts; keep model and scores."""
+    base, decision = _t(spark, folder, "base", "decision")
+    model_dir, table = _model_paths(spark, folder, "approval_propensity")
+    model = propensity.fit_approval_model(base, decision)
+    model.write().overwrite().save(model_dir)
+    population = propensity.approval_training_set(base, decision).drop(propensity.LABEL)
+    return write_table(propensity.score(model, population), table)
+
+
+def offer_response_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's modelled gain in response chance from a larger offer."""
+    base, calls = _t(spark, folder, "base", "call_record")
+    model_dir, table = _model_paths(spark, folder, "offer_response_uplift")
+    model = propensity.fit_response_model(base, calls)
+    model.write().overwrite().save(model_dir)
+    return write_table(propensity.offer_uplift(model, base), table)
+
+
+def segment_province_response_smoothing(spark: SparkSession, folder: str) -> DataFrame:
+    return smoothing.smoothed_response_rates(*_t(spark, folder, "base", "call_record"))
+
+
 # -- runs that keep tables --------------------------------------------------------------------
 
 def load_campaign_tables(spark: SparkSession, folder: str) -> DataFrame:
