@@ -42,7 +42,7 @@ def digamma(x: np.ndarray) -> np.ndarray:
     z, steps = _shifted(x)
     inv = 1.0 / z
     inv2 = inv * inv
-    series = inv2 * (1 / 12 - inv2 * (1 / 120 - inv2 * (1 / 252 - inv2 * (1 / 240 - inv2 / 132))))
+    series = inv2 * (1 / 12 - inv2 * (1 / 120 - inv2 * (1 / 252 - inv2 * (1 / 240 - inv2 * (1 / 132 - inv2 * 691 / 32760)))))
     out = np.log(z) - 0.5 * inv - series
     for s in steps:
         out = out - np.where(np.isnan(s), 0.0, 1.0 / np.where(np.isnan(s), 1.0, s))
@@ -53,7 +53,7 @@ def trigamma(x: np.ndarray) -> np.ndarray:
     z, steps = _shifted(x)
     inv = 1.0 / z
     inv2 = inv * inv
-    series = inv2 * inv * (1 / 6 - inv2 * (1 / 30 - inv2 * (1 / 42 - inv2 / 30)))
+    series = inv2 * inv * (1 / 6 - inv2 * (1 / 30 - inv2 * (1 / 42 - inv2 * (1 / 30 - inv2 * (5 / 66 - inv2 * 691 / 2730)))))
     out = inv + 0.5 * inv2 + series
     for s in steps:
         out = out + np.where(np.isnan(s), 0.0, 1.0 / np.where(np.isnan(s), 1.0, s) ** 2)

@@ -133,6 +133,11 @@ def fit_beta_binomial(cells: DataFrame, max_steps: int = 100, tol: float = 1e-9)
     a, b = float(np.exp(u)), float(np.exp(v))
     if not np.isfinite(a + b) or a + b > _UNBOUNDED:
         return None
+    # As a + b grows with a / (a + b) at the pooled rate, the likelihood tends to the binomial
+    # one. A fit that does not beat that limit is a climb toward it: no finite maximiser.
+    binomial = k * np.log(p) + (n - k) * np.log1p(-p)
+    if cur["ll"] <= binomial + 1e-9 * abs(binomial):
+        return None
     return a, b
 
 

@@ -151,11 +151,13 @@ class MonitorStore:
 
 UNDATED = "undated"
 
-_EVENT_DAY = {
-    "decision": F.col("decision_date"),
-    "letter": F.col("letter_trigger_date"),
-    "change_record": F.to_date(F.col("change_ts")),
-}
+def _event_day(feed: str) -> F.Column:
+    """The date a feed row describes: decided, triggered or changed on."""
+    if feed == "decision":
+        return F.col("decision_date")
+    if feed == "letter":
+        return F.col("letter_trigger_date")
+    return F.to_date(F.col("change_ts"))
 
 
 def monthly_batches(feeds: dict[str, DataFrame]) -> list[tuple[str, dict[str, DataFrame]]]:
@@ -164,7 +166,7 @@ def monthly_batches(feeds: dict[str, DataFrame]) -> list[tuple[str, dict[str, Da
     Rows without a date form a last batch. Only the list of months (bounded by the calendar)
     reaches the driver; the rows stay in Spark.
     """
-    month = {name: F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(UNDATED)) for name, day in _EVENT_DAY.items()}
+    month = {name: F.coalesce(F.date_format(_event_day(name), "yyyy-MM"), F.lit(UNDATED)) for name in feeds}
     months = set()
     for name, df in feeds.items():
         months |= {r[0] for r in df.select(month[name].alias("m")).distinct().collect()}

@@ -45,11 +45,14 @@ def load_campaign_tables(spark: SparkSession, folder: str, curated_dir: str) ->
     for name in TABLE_NAMES:
         raw = conform(spark.read.parquet(table_path(folder, name)), SCHEMAS[name], name)
         written = write_table(raw, f"{curated_dir.rstrip('/')}/{name}")
-        stats = load_stats(name, raw)
-        rows_written = written.agg(F.count("*").alias("rows_written"))
+        rows_written = written.count()
         reports.append(
-            stats.crossJoin(F.broadcast(rows_written)).select(
-                "table_name", "rows_read", "rows_written", "null_key_rows", "repeat_rows"
+            load_stats(name, raw).select(
+                "table_name",
+                "rows_read",
+                F.lit(rows_written).cast("bigint").alias("rows_written"),
+                "null_key_rows",
+                "repeat_rows",
             )
         )
     report = reduce(DataFrame.unionByName, reports)
