@@ -6,6 +6,7 @@ The store keeps, under one root folder:
 * ``received/<feed>/batch=<id>/bucket=<b>/`` every row received so far, by batch and bucket
 * ``monitor/bucket=<b>/``                 the monitor table
 * ``applied/batch=<id>/``                 one marker per applied batch, written last
+* ``ready/``                              written once the population and first monitor are
 
 Applying a batch writes its rows, recomputes the monitor for the buckets its accounts fall in
 (every other bucket is left as it is) and overwrites just those bucket partitions. An account
@@ -35,12 +36,25 @@ _BATCH_FIELD = T.StructField("batch", T.StringType())
 
 
 class MonitorStore:
-    default_buckets = 64
+    """The monitor table and everything needed to update it, under one folder.
+
+    `buckets` fixes how finely the accounts are split; when not given, `initialise` picks one
+    bucket per `accounts_per_bucket` base rows (at least `min_buckets`), so a batch touching a
+    few accounts rewrites a small part of the table at any size.
+    """
+
+    min_buckets = 8
+    max_buckets = 16384
+    accounts_per_bucket = 250_000
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets or self.default_buckets
+        # A store keeps the bucket count it was created with.
+        stored = self._stored_buckets()
+        if stored is not None and buckets is not None and buckets != stored:
+            raise ValueError(f"store at {root} has {stored} buckets, not {buckets}")
+        self.buckets = stored or buckets
 
     # -- layout ---------------------------------------------------------------------------
 
@@ -58,21 +72,39 @@ class MonitorStore:
         return self.spark.read.schema(full).option("basePath", path).parquet(path)
 
     def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
+        """Whether `path` holds a committed table (Spark writes `_SUCCESS` last)."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(marker):
             return True
-        except Exception:
-            return False
+        # A partitioned table keeps its marker at the top; a folder of markers per batch has one
+        # in each batch folder.
+        top = jvm.org.apache.hadoop.fs.Path(path)
+        return fs.exists(top) and any(
+            fs.exists(jvm.org.apache.hadoop.fs.Path(f"{st.getPath().toString()}/_SUCCESS"))
+            for st in fs.listStatus(top)
+            if st.isDirectory()
+        )
 
     # -- state ----------------------------------------------------------------------------
 
+    def _stored_buckets(self) -> int | None:
+        if not self._exists(self._path("ready")):
+            return None
+        return self.spark.read.parquet(self._path("ready")).first()["buckets"]
+
     def initialised(self) -> bool:
-        return self._exists(self._path("monitor"))
+        """Whether `initialise` has completed: its marker is written after the first monitor."""
+        return self._exists(self._path("ready"))
 
     def initialise(self, base: DataFrame) -> None:
         """Store the population and a monitor with no decisions, letters or changes yet."""
         if self.initialised():
             return
+        if self.buckets is None:
+            rows = base.count()
+            self.buckets = max(self.min_buckets, min(self.max_buckets, -(-rows // self.accounts_per_bucket)))
         (
             base.withColumn(BUCKET, self._bucket(KEY))
             .write.mode("overwrite")
@@ -80,11 +112,25 @@ class MonitorStore:
             .parquet(self._path("base"))
         )
         self._write_monitor(self._monitor_for(None))
+        self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(
+            self._path("ready")
+        )
 
     def applied_batches(self) -> set[str]:
-        if not self._exists(self._path("applied")):
+        """Ids of the batches whose marker was committed, read from the marker folder names."""
+        jvm = self.spark.sparkContext._jvm
+        top = jvm.org.apache.hadoop.fs.Path(self._path("applied"))
+        fs = top.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(top):
             return set()
-        return {r[0] for r in self.spark.read.parquet(self._path("applied")).select("batch").distinct().collect()}
+        done = set()
+        for st in fs.listStatus(top):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("batch=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(f"{st.getPath().toString()}/_SUCCESS")
+            ):
+                done.add(name[len("batch="):])
+        return done
 
     def table(self) -> DataFrame:
         """The monitor as it stands, in the columns of `campaign_monitor`."""
@@ -106,7 +152,8 @@ class MonitorStore:
             cols = [f.name for f in SCHEMAS[name].fields]
             keyed = rows.select(*cols).withColumn(BUCKET, self._bucket(KEY_COLUMNS[name]))
             path = self._path("received", name, f"batch={batch_id}")
-            keyed.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+            # One writer per bucket: a bucket's share of the batch lands in one file.
+            keyed.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
             stored = self._read(path, SCHEMAS[name], _BUCKET_FIELD).select(BUCKET)
             touched = stored if touched is None else touched.unionByName(stored)
         # At most one row per bucket reaches the driver.
@@ -140,7 +187,8 @@ class MonitorStore:
 
     def _write_monitor(self, df: DataFrame) -> None:
         (
-            df.write.mode("overwrite")
+            df.repartition(BUCKET)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self._path("monitor"))

@@ -154,7 +154,10 @@ def test_incremental_store_after_each_batch_equals_monitor_so_far(spark, data_ro
     )
     assert not diff(store.table().collect(), so_far.collect())
     # A new store object on the same folder resumes where the first left off.
-    resumed = MonitorStore(spark, f"{scratch_dir}/store", buckets=4)
+    resumed = MonitorStore(spark, f"{scratch_dir}/store")
+    resumed.initialise(t["base"])
+    assert resumed.buckets == 4 and resumed.applied_batches() == {"first"}
+    assert not diff(resumed.table().collect(), so_far.collect())
     resumed.apply_batch("second", {"decision": parts["decision"][1], "letter": parts["letter"][1],
                                    "change_record": t["change_record"]})
     full = monitor.campaign_monitor(t["base"], t["decision"], t["letter"], t["change_record"])
