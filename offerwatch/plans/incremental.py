@@ -160,11 +160,16 @@ class MonitorStore:
         buckets = sorted(r[0] for r in touched.distinct().collect()) if touched is not None else []
         if buckets:
             self._write_monitor(self._monitor_for(buckets))
-        self.spark.createDataFrame([(batch_id,)], "batch string").write.mode("overwrite").parquet(
-            self._path("applied", f"batch={batch_id}")
-        )
+        self._mark(self._path("applied", f"batch={batch_id}"))
         return True
 
+    def _mark(self, folder: str) -> None:
+        """Commit a marker: an empty `_SUCCESS` file in `folder`, written by the driver."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.create(marker, True).close()
+
     def _received(self, name: str, buckets: list[int] | None) -> DataFrame:
         schema = SCHEMAS[name]
         if buckets is None:
