@@ -57,3 +57,22 @@ def load_campaign_tables(spark: SparkSession, folder: str, curated_dir: str) ->
         )
     report = reduce(DataFrame.unionByName, reports)
     return write_table(report.coalesce(1), f"{curated_dir.rstrip('/')}/_load_report")
+
+
+def _load_report_sql() -> str:
+    parts = []
+    for name in TABLE_NAMES:
+        cols = ", ".join(f.name for f in SCHEMAS[name].fields)
+        key = SCHEMAS[name].fields[0].name
+        parts.append(
+            f"SELECT '{name}' AS table_name, count(*) AS rows_read, count(*) AS rows_written, "
+            f"count(*) - count({key}) AS null_key_rows, "
+            f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {name})) AS repeat_rows "
+            f"FROM {name}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# The load report stated in SQL: raw counts per table, repeats being rows beyond the first of
+# each group of identical rows.
+LOAD_REPORT_SQL = _load_report_sql()
