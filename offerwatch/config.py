@@ -5,7 +5,8 @@ configuration and every job follows it:
 
 * results go under ``offerwatch.output.dir`` if set, else under ``spark.sql.warehouse.dir``;
 * intermediate data (lineage cuts, stream checkpoints, merge state) go under
-  ``spark.checkpoint.dir``.
+  ``spark.checkpoint.dir``; a session that names none keeps them beside the results, under
+  ``<output dir>/offerwatch/_checkpoints``, which is shared storage whenever the output is.
 """
 
 from __future__ import annotations
@@ -29,12 +30,10 @@ def output_root(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession, *parts: str) -> str:
-    """Folder under the session's shared checkpoint dir; fails if the session names none."""
+    """Folder under the session's shared checkpoint dir, else under the output folder."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at storage all executors share"
-        )
+        return output_root(spark, "_checkpoints", *parts)
     return _join(root, "offerwatch", *parts)
 
 

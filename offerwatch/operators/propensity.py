@@ -27,7 +27,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerwatch.config import fresh_checkpoint_dir
 from offerwatch.operators.keys import KEY, accounts, decisions
+from offerwatch.plans.writing import write_table
 
 LABEL = "label"
 SCORE = "score"
@@ -96,14 +98,16 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> PipelineModel:
-    # The pipeline scans its input once per stage and once per solver iteration; keeping the
-    # prepared rows spares rereading and rejoining the feeds each time. Lost blocks are
-    # recomputed from the lineage.
-    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    # The pipeline scans its input once per stage and once per solver iteration. The prepared
+    # rows are written once under the checkpoint dir (a lineage cut: a lost executor never
+    # rejoins the feeds) and kept in memory while the solver runs.
+    spark = training.sparkSession
+    prepared = write_table(training, fresh_checkpoint_dir(spark, "propensity_training"))
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return propensity_pipeline().fit(training)
+        return propensity_pipeline().fit(prepared)
     finally:
-        training.unpersist()
+        prepared.unpersist()
 
 
 def response_training_set(base: DataFrame, call_record: DataFrame) -> DataFrame:

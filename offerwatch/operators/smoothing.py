@@ -19,13 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerwatch.config import fresh_checkpoint_dir
 from offerwatch.functions import ship_with_tasks
 from offerwatch.functions.special import digamma, lgamma, trigamma
 from offerwatch.operators.keys import KEY, accounts
+from offerwatch.plans.writing import write_table
 
 CELL = ("segment", "province")
 _SUMS = ("ll", "ga", "gb", "haa", "hbb", "hab")
@@ -143,7 +144,10 @@ def fit_beta_binomial(cells: DataFrame, max_steps: int = 100, tol: float = 1e-9)
 
 def smoothed_response_rates(base: DataFrame, call_record: DataFrame) -> DataFrame:
     """Per cell: accounts, responders, the raw rate and the rate shrunk toward the prior mean."""
-    cells = response_cells(base, call_record).persist(StorageLevel.MEMORY_AND_DISK)
+    # The fit reads the cells once per likelihood evaluation; writing them first cuts the
+    # lineage, so a lost executor never sends the feeds through the join again.
+    spark = base.sparkSession
+    cells = write_table(response_cells(base, call_record), fresh_checkpoint_dir(spark, "response_cells"))
     prior = fit_beta_binomial(cells)
     raw = F.try_divide(F.col("responders").cast("double"), F.col("accounts").cast("double"))
     if prior is None:
