@@ -43,6 +43,7 @@ def test_load_fails_on_a_column_of_another_type(spark, data_root, scratch_dir):
     for name in TABLE_NAMES:
         df = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
         if name == "decision":
+            # Deliberately corrupted for the test: the decision date stored as text.
             df = df.withColumn("decision_date", F.col("decision_date").cast("string"))
         df.write.parquet(f"{folder}/{name}.parquet")
     with pytest.raises(SchemaMismatch, match="decision_date"):
