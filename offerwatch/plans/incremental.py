@@ -3,12 +3,13 @@
 The store keeps, under one root folder:
 
 * ``base/bucket=<b>/``                    the campaign population, split into hash buckets of the account
-* ``received/<feed>/batch=<id>/bucket=<b>/`` every row received so far, by batch and bucket
+* ``received/batch=<id>/feed=<f>/bucket=<b>/`` every row received so far, by batch, feed and
+  bucket, in one layout shared by the three feeds (`tag_feed`)
 * ``monitor/bucket=<b>/``                 the monitor table
 * ``applied/batch=<id>/``                 one marker per applied batch, written last
 * ``ready/``                              written once the population and first monitor are
 
-Applying a batch writes its rows, recomputes the monitor for the buckets its accounts fall in
+Applying a batch writes its rows in one job, recomputes the monitor for the buckets its accounts fall in
 (every other bucket is left as it is) and overwrites just those bucket partitions. An account
 touched by a batch therefore has all its rows replaced, and untouched buckets are never read or
 rewritten. Recomputing a bucket reads only that bucket's partitions (partition pruning), so a
@@ -33,6 +34,37 @@ FEEDS = ("decision", "letter", "change_record")
 BUCKET = "bucket"
 _BUCKET_FIELD = T.StructField(BUCKET, T.IntegerType())
 _BATCH_FIELD = T.StructField("batch", T.StringType())
+_FEED_FIELD = T.StructField("feed", T.StringType())
+
+
+def _tagged_name(feed: str, column: str) -> str:
+    return f"{feed}__{column}"
+
+
+TAGGED_SCHEMA = T.StructType(
+    [T.StructField(_tagged_name(feed, f.name), f.dataType) for feed in FEEDS for f in SCHEMAS[feed].fields]
+)
+
+
+def tag_feed(feed: str, rows: DataFrame) -> DataFrame:
+    """Rows of `feed` in the layout shared by all three feeds, with the feed's name in `feed`.
+
+    Each feed fills its own columns and leaves the others NULL (which Parquet stores at
+    almost no cost), so rows of every feed can travel in one DataFrame, stream or write.
+    """
+    cols = [F.lit(feed).alias("feed")]
+    for field in TAGGED_SCHEMA.fields:
+        source, column = field.name.split("__", 1)
+        value = F.col(column) if source == feed else F.lit(None)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return rows.select(*cols)
+
+
+def untag(tagged: DataFrame, feed: str) -> DataFrame:
+    """The rows of `feed` from the shared layout, in the feed's own columns."""
+    return tagged.where(F.col("feed") == feed).select(
+        *[F.col(_tagged_name(feed, f.name)).alias(f.name) for f in SCHEMAS[feed].fields]
+    )
 
 
 class MonitorStore:
@@ -145,19 +177,22 @@ class MonitorStore:
         """
         if batch_id in self.applied_batches():
             return False
-        touched = None
+        tagged = None
         for name, rows in feeds.items():
             if name not in FEEDS:
                 raise ValueError(f"unknown feed {name!r}")
-            cols = [f.name for f in SCHEMAS[name].fields]
-            keyed = rows.select(*cols).withColumn(BUCKET, self._bucket(KEY_COLUMNS[name]))
-            path = self._path("received", name, f"batch={batch_id}")
-            # One writer per bucket: a bucket's share of the batch lands in one file.
-            keyed.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-            stored = self._read(path, SCHEMAS[name], _BUCKET_FIELD).select(BUCKET)
-            touched = stored if touched is None else touched.unionByName(stored)
-        # At most one row per bucket reaches the driver.
-        buckets = sorted(r[0] for r in touched.distinct().collect()) if touched is not None else []
+            t = tag_feed(name, rows).withColumn(BUCKET, self._bucket(_tagged_name(name, KEY_COLUMNS[name])))
+            tagged = t if tagged is None else tagged.unionByName(t)
+        path = self._path("received", f"batch={batch_id}")
+        if tagged is not None:
+            # One job per batch; one writer per (feed, bucket), so each lands in one file.
+            (
+                tagged.repartition("feed", BUCKET)
+                .write.mode("overwrite")
+                .partitionBy("feed", BUCKET)
+                .parquet(path)
+            )
+        buckets = self._written_buckets(path)
         if buckets:
             self._write_monitor(self._monitor_for(buckets))
         self._mark(self._path("applied", f"batch={batch_id}"))
@@ -170,12 +205,29 @@ class MonitorStore:
         fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         fs.create(marker, True).close()
 
+    def _written_buckets(self, batch_path: str) -> list[int]:
+        """Buckets holding rows of the batch, from its partition folder names (no Spark job)."""
+        jvm = self.spark.sparkContext._jvm
+        top = jvm.org.apache.hadoop.fs.Path(batch_path)
+        fs = top.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(top):
+            return []
+        found = set()
+        for feed_dir in fs.listStatus(top):
+            if feed_dir.isDirectory() and feed_dir.getPath().getName().startswith("feed="):
+                for bucket_dir in fs.listStatus(feed_dir.getPath()):
+                    name = bucket_dir.getPath().getName()
+                    if bucket_dir.isDirectory() and name.startswith(f"{BUCKET}="):
+                        found.add(int(name[len(BUCKET) + 1:]))
+        return sorted(found)
+
     def _received(self, name: str, buckets: list[int] | None) -> DataFrame:
         schema = SCHEMAS[name]
         if buckets is None:
             return self.spark.createDataFrame([], schema)
-        df = self._read(self._path("received", name), schema, _BATCH_FIELD, _BUCKET_FIELD)
-        return df.where(F.col(BUCKET).isin(buckets)).select(*[f.name for f in schema.fields])
+        df = self._read(self._path("received"), TAGGED_SCHEMA, _BATCH_FIELD, _FEED_FIELD, _BUCKET_FIELD)
+        # Both filters prune partition folders: only this feed's folders of these buckets are read.
+        return untag(df.where((F.col("feed") == name) & F.col(BUCKET).isin(buckets)), name)
 
     def _monitor_for(self, buckets: list[int] | None) -> DataFrame:
         base = self._read(self._path("base"), SCHEMAS["base"], _BUCKET_FIELD)

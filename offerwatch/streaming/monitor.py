@@ -3,32 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from offerwatch.plans.incremental import FEEDS, MonitorStore
-from offerwatch.sources.schemas import SCHEMAS
+from offerwatch.plans.incremental import MonitorStore, tag_feed, untag
 from offerwatch.streaming.feeds import run_to_end
 
 
-def _tagged(name: str, stream: DataFrame) -> DataFrame:
-    """A feed stream as rows of one shared wide layout, tagged with the feed's name."""
-    cols = []
-    for feed in FEEDS:
-        for field in SCHEMAS[feed].fields:
-            col = f"{feed}__{field.name}"
-            value = F.col(field.name) if feed == name else F.lit(None).cast(field.dataType)
-            cols.append(value.alias(col))
-    return stream.select(F.lit(name).alias("feed"), *cols)
-
-
-def _untag(batch: DataFrame, feed: str) -> DataFrame:
-    fields: list[T.StructField] = SCHEMAS[feed].fields
-    return batch.where(F.col("feed") == feed).select(
-        *[F.col(f"{feed}__{f.name}").alias(f.name) for f in fields]
-    )
-
-
 def monitor_upsert_stream(streams: dict[str, DataFrame], store: MonitorStore, checkpoint: str) -> None:
     """Merge every micro-batch of the unioned feed streams into `store` by account.
 
@@ -38,13 +17,13 @@ def monitor_upsert_stream(streams: dict[str, DataFrame], store: MonitorStore, ch
     """
     tagged = None
     for name, stream in streams.items():
-        t = _tagged(name, stream)
+        t = tag_feed(name, stream)
         tagged = t if tagged is None else tagged.unionByName(t)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            store.apply_batch(f"s{batch_id:08d}", {feed: _untag(batch, feed) for feed in streams})
+            store.apply_batch(f"s{batch_id:08d}", {feed: untag(batch, feed) for feed in streams})
         finally:
             batch.unpersist()
 
