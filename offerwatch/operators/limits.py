@@ -147,15 +147,6 @@ JOIN change_record c ON d.acct_decision_id = c.account_number
 WHERE d.decision_status = 'AP' AND b.credit_limit + b.offer_amount <> c.credit_limit_after
 """
 
-LIMIT_MISMATCH_AMOUNTS_SQL = """
-SELECT * FROM (
-  SELECT b.acct_num, b.credit_limit, b.offer_amount, d.decision_status, c.credit_limit_after,
-         b.credit_limit + b.offer_amount - c.credit_limit_after AS mismatch
-  FROM base b LEFT JOIN decision d ON b.acct_num = d.acct_decision_id
-  LEFT JOIN change_record c ON b.acct_num = c.account_number
-  WHERE d.decision_status = 'AP') a
-WHERE a.mismatch <> 0
-"""
 
 UNAPPLIED_LIMIT_CHANGES_SQL = """
 SELECT b.*, b.credit_limit + b.offer_amount AS should_up_to FROM base b
@@ -176,11 +167,11 @@ GROUP BY d.decision_status
 """
 
 MISMATCH_DIRECTION_SUMMARY_SQL = f"""
-SELECT CASE WHEN mismatch > 0 THEN 'under' ELSE 'over' END AS direction,
-       count(*) AS mismatch_rows, count(DISTINCT acct_num) AS accounts,
-       sum(mismatch) AS total_gap, max(abs(mismatch)) AS max_abs_gap
-FROM ({LIMIT_MISMATCH_AMOUNTS_SQL}) m
-GROUP BY 1
+SELECT if(should_up_to > set_limit, 'under', 'over') AS direction, count(*) AS mismatch_rows,
+       count(DISTINCT acct_num) AS accounts, sum(should_up_to - set_limit) AS total_gap,
+       max(abs(should_up_to - set_limit)) AS max_abs_gap
+FROM ({LIMIT_MISMATCHES_SQL})
+GROUP BY ALL
 """
 
 DECLINED_WITH_LIMIT_CHANGE_SQL = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerwatch.operators.keys import KEY
@@ -70,13 +70,20 @@ def calls_by_channel_day(call_record: DataFrame) -> DataFrame:
     )
 
 
+def _clock_us(ts: str) -> Column:
+    """Microseconds on the clock since midnight, whatever the session's time zone."""
+    whole = F.hour(ts) * 3600 + F.minute(ts) * 60
+    return ((whole + F.extract(F.lit("SECOND"), F.col(ts))) * 1_000_000).cast("bigint")
+
+
 def late_call_arrivals(call_record: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per call day: rows, rows that reached the feed more than a day late, and the worst delay.
 
     Delays are measured on the time-zone-free timestamps, so daylight-saving changes of the
     session time zone cannot shift them.
     """
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("call_ts"), F.col("received_at"))
+    day = F.lit(86_400_000_000)
+    delay_us = F.date_diff("received_at", "call_ts") * day + _clock_us("received_at") - _clock_us("call_ts")
     return (
         call_record.where(F.col("call_date").isNotNull())
         .groupBy("call_date")

@@ -66,29 +66,3 @@ def read_audit_result(spark: SparkSession, runs_dir: str, run_date: dt.date, nam
     if path is None:
         raise KeyError(f"no committed result {name!r} for {run_date}")
     return spark.read.parquet(path[0])
-
-
-def _audit_run_sql() -> str:
-    from offerwatch.operators.decisions import APPROVAL_DECLINE_RATES_SQL, DECISION_SHARE_SQL
-    from offerwatch.operators.letters import LETTER_SENT_OR_MISSING_SQL, WRONG_LANGUAGE_LETTERS_SQL
-    from offerwatch.operators.limits import LIMIT_MISMATCH_AMOUNTS_SQL
-    from offerwatch.operators.monitor import CAMPAIGN_MONITOR_SQL
-    from offerwatch.operators.response import DAILY_RESPONDERS_SQL
-
-    results = {
-        "daily_responders": DAILY_RESPONDERS_SQL,
-        "decision_share": DECISION_SHARE_SQL,
-        "approval_decline_rates": APPROVAL_DECLINE_RATES_SQL,
-        "limit_mismatch_amounts": LIMIT_MISMATCH_AMOUNTS_SQL,
-        "letter_sent_or_missing": LETTER_SENT_OR_MISSING_SQL,
-        "wrong_language_letters": WRONG_LANGUAGE_LETTERS_SQL,
-        "campaign_monitor": CAMPAIGN_MONITOR_SQL,
-    }
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS result_name, (SELECT count(*) FROM ({sql.strip().rstrip(';')}) AS r) AS result_rows"
-        for name, sql in results.items()
-    )
-
-
-# The run manifest stated in SQL: the row count of each of the seven results.
-AUDIT_RUN_SQL = _audit_run_sql()

@@ -1,36 +1,39 @@
-"""Keeping the campaign monitor current as decision, letter and change rows arrive in batches.
+"""Keeping the campaign monitor current as rows of its four feeds arrive in batches.
 
 The store keeps, under one root folder:
 
-* ``base/bucket=<b>/``                    the campaign population, split into hash buckets of the account
 * ``received/batch=<id>/feed=<f>/bucket=<b>/`` every row received so far, by batch, feed and
-  bucket, in one layout shared by the three feeds (`tag_feed`)
+  hash bucket of the account, in one layout shared by the feeds (`tag_feed`)
 * ``monitor/bucket=<b>/``                 the monitor table
-* ``applied/batch=<id>/``                 one marker per applied batch, written last
-* ``ready/``                              written once the population and first monitor are
-
-Applying a batch writes its rows in one job, recomputes the monitor for the buckets its accounts fall in
-(every other bucket is left as it is) and overwrites just those bucket partitions. An account
-touched by a batch therefore has all its rows replaced, and untouched buckets are never read or
-rewritten. Recomputing a bucket reads only that bucket's partitions (partition pruning), so a
-batch costs in proportion to the buckets it touches, not to the whole history.
-
-Every step is an idempotent overwrite keyed by the batch id, and the marker is written last: a
-batch applied twice changes nothing, and after a stop the next run resumes at the first batch
-without a marker, redoing any half-applied one.
+* ``applied/batch=<id>/``                 the files of each applied batch, written last
+* ``ready/``                              the number of buckets, written first
+
+Applying a batch writes its rows in one job, recomputes the monitor for the buckets its accounts
+fall in and overwrites just those bucket partitions. An account touched by a batch therefore has
+all its rows replaced, and untouched buckets are never read or rewritten.
+
+Every step is an idempotent overwrite keyed by the batch id, and the record of the batch is
+written last: a batch applied twice changes nothing, and after a stop the next run redoes the
+half-applied one. Stored feeds are taken file by file, so a row counts as new because its file is
+new, whatever date it bears.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerwatch.operators.keys import KEY
 from offerwatch.operators.monitor import campaign_monitor
-from offerwatch.sources.schemas import SCHEMAS, KEY_COLUMNS
+from offerwatch.sources.schemas import KEY_COLUMNS, SCHEMAS
+from offerwatch.sources.tables import table_path
 
-FEEDS = ("decision", "letter", "change_record")
+FEEDS = ("base", "decision", "letter", "change_record")
 BUCKET = "bucket"
 _BUCKET_FIELD = T.StructField(BUCKET, T.IntegerType())
 _BATCH_FIELD = T.StructField("batch", T.StringType())
@@ -47,7 +50,7 @@ TAGGED_SCHEMA = T.StructType(
 
 
 def tag_feed(feed: str, rows: DataFrame) -> DataFrame:
-    """Rows of `feed` in the layout shared by all three feeds, with the feed's name in `feed`.
+    """Rows of `feed` in the layout shared by all feeds, with the feed's name in `feed`.
 
     Each feed fills its own columns and leaves the others NULL (which Parquet stores at
     almost no cost), so rows of every feed can travel in one DataFrame, stream or write.
@@ -70,14 +73,12 @@ def untag(tagged: DataFrame, feed: str) -> DataFrame:
 class MonitorStore:
     """The monitor table and everything needed to update it, under one folder.
 
-    `buckets` fixes how finely the accounts are split; when not given, `initialise` picks one
-    bucket per `accounts_per_bucket` base rows (at least `min_buckets`), so a batch touching a
-    few accounts rewrites a small part of the table at any size.
+    `buckets` fixes how finely the accounts are split. When not given, the first batch with base
+    rows sets it to one bucket per `accounts_per_bucket` of them, and at least `min_buckets`.
     """
 
     min_buckets = 8
-    max_buckets = 16384
-    accounts_per_bucket = 250_000
+    accounts_per_bucket = 50_000
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
@@ -93,8 +94,8 @@ class MonitorStore:
     def _path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _bucket(self, key: str) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+    def _bucket(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets or self.min_buckets)).cast("int")
 
     def _read(self, path: str, schema: T.StructType, *partitions: T.StructField) -> DataFrame:
         """Read a store table with its known schema; an empty or missing table reads as empty."""
@@ -126,24 +127,17 @@ class MonitorStore:
             return None
         return self.spark.read.parquet(self._path("ready")).first()["buckets"]
 
-    def initialised(self) -> bool:
-        """Whether `initialise` has completed: its marker is written after the first monitor."""
-        return self._exists(self._path("ready"))
-
     def initialise(self, base: DataFrame) -> None:
-        """Store the population and a monitor with no decisions, letters or changes yet."""
-        if self.initialised():
+        """Apply the population as the first batch, unless the store has it already."""
+        self.apply_batch("base", {"base": base})
+
+    def _settle(self, base: DataFrame | None) -> None:
+        """Fix the number of buckets before the first batch."""
+        if self._stored_buckets() is not None:
             return
         if self.buckets is None:
-            rows = base.count()
-            self.buckets = max(self.min_buckets, min(self.max_buckets, -(-rows // self.accounts_per_bucket)))
-        (
-            base.withColumn(BUCKET, self._bucket(KEY))
-            .write.mode("overwrite")
-            .partitionBy(BUCKET)
-            .parquet(self._path("base"))
-        )
-        self._write_monitor(self._monitor_for(None))
+            rows = base.count() if base is not None else 0
+            self.buckets = max(self.min_buckets, -(-rows // self.accounts_per_bucket))
         self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(
             self._path("ready")
         )
@@ -166,21 +160,45 @@ class MonitorStore:
 
     def table(self) -> DataFrame:
         """The monitor as it stands, in the columns of `campaign_monitor`."""
-        return self.spark.read.parquet(self._path("monitor")).drop(BUCKET)
+        empty = self._monitor_for([])
+        top = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path("monitor"))
+        if not top.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(top):
+            return empty.drop(BUCKET)
+        return self.spark.read.schema(empty.schema).parquet(self._path("monitor")).drop(BUCKET)
+
+    def applied_files(self) -> set[str]:
+        """Feed files whose rows the store has, each with its size and time of change."""
+        done = [self._path("applied", f"batch={b}") for b in self.applied_batches()]
+        if not done:
+            return set()
+        return {r["file"] for r in self.spark.read.schema("file string").parquet(*done).collect()}
+
+    def apply_files(self, files: dict[str, dict[str, str]]) -> bool:
+        """Apply the feed files (`feed_files` by feed) that the store doesn't have yet, as one batch."""
+        known = self.applied_files()
+        new = {name: {p: f for p, f in own.items() if f not in known} for name, own in files.items()}
+        taken = sorted(f for own in new.values() for f in own.values())
+        if not taken:
+            return False
+        rows = {n: self.spark.read.schema(SCHEMAS[n]).parquet(*own) for n, own in new.items() if own}
+        return self.apply_batch(f"f{hashlib.sha256(repr(taken).encode()).hexdigest()[:24]}", rows, taken)
 
     # -- applying batches -----------------------------------------------------------------
 
-    def apply_batch(self, batch_id: str, feeds: dict[str, DataFrame]) -> bool:
-        """Merge one batch of new rows (`feeds` maps feed name to its new rows).
+    def apply_batch(self, batch_id: str, feeds: dict[str, DataFrame], files: Sequence[str] = ()) -> bool:
+        """Merge one batch of new rows (`feeds` maps feed name to its new rows, `files` tells their origin).
 
         Returns False when the batch was applied before, True otherwise.
         """
         if batch_id in self.applied_batches():
             return False
+        self._settle(feeds.get("base"))
         tagged = None
         for name, rows in feeds.items():
             if name not in FEEDS:
                 raise ValueError(f"unknown feed {name!r}")
+            if name != "base":  # a row without an account meets no base row
+                rows = rows.where(F.col(KEY_COLUMNS[name]).isNotNull())
             t = tag_feed(name, rows).withColumn(BUCKET, self._bucket(_tagged_name(name, KEY_COLUMNS[name])))
             tagged = t if tagged is None else tagged.unionByName(t)
         path = self._path("received", f"batch={batch_id}")
@@ -195,16 +213,10 @@ class MonitorStore:
         buckets = self._written_buckets(path)
         if buckets:
             self._write_monitor(self._monitor_for(buckets))
-        self._mark(self._path("applied", f"batch={batch_id}"))
+        record = self.spark.createDataFrame([(f,) for f in files], "file string")
+        record.write.mode("overwrite").parquet(self._path("applied", f"batch={batch_id}"))
         return True
 
-    def _mark(self, folder: str) -> None:
-        """Commit a marker: an empty `_SUCCESS` file in `folder`, written by the driver."""
-        jvm = self.spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.create(marker, True).close()
-
     def _written_buckets(self, batch_path: str) -> list[int]:
         """Buckets holding rows of the batch, from its partition folder names (no Spark job)."""
         jvm = self.spark.sparkContext._jvm
@@ -221,26 +233,14 @@ class MonitorStore:
                         found.add(int(name[len(BUCKET) + 1:]))
         return sorted(found)
 
-    def _received(self, name: str, buckets: list[int] | None) -> DataFrame:
-        schema = SCHEMAS[name]
-        if buckets is None:
-            return self.spark.createDataFrame([], schema)
+    def _received(self, name: str, buckets: list[int]) -> DataFrame:
         df = self._read(self._path("received"), TAGGED_SCHEMA, _BATCH_FIELD, _FEED_FIELD, _BUCKET_FIELD)
         # Both filters prune partition folders: only this feed's folders of these buckets are read.
         return untag(df.where((F.col("feed") == name) & F.col(BUCKET).isin(buckets)), name)
 
-    def _monitor_for(self, buckets: list[int] | None) -> DataFrame:
-        base = self._read(self._path("base"), SCHEMAS["base"], _BUCKET_FIELD)
-        if buckets is not None:
-            base = base.where(F.col(BUCKET).isin(buckets))
-        base = base.drop(BUCKET)
-        mon = campaign_monitor(
-            base,
-            self._received("decision", buckets),
-            self._received("letter", buckets),
-            self._received("change_record", buckets),
-        )
-        return mon.withColumn(BUCKET, self._bucket(KEY))
+    def _monitor_for(self, buckets: list[int]) -> DataFrame:
+        feeds = (self._received(n, buckets) for n in ("base", "decision", "letter", "change_record"))
+        return campaign_monitor(*feeds).withColumn(BUCKET, self._bucket(KEY))
 
     def _write_monitor(self, df: DataFrame) -> None:
         (
@@ -252,41 +252,34 @@ class MonitorStore:
         )
 
 
-# -- replaying stored feeds as batches ----------------------------------------------------------
-
-UNDATED = "undated"
+# -- taking stored feeds file by file ------------------------------------------------------------
 
-def _event_day(feed: str) -> F.Column:
-    """The date a feed row describes: decided, triggered or changed on."""
-    if feed == "decision":
-        return F.col("decision_date")
-    if feed == "letter":
-        return F.col("letter_trigger_date")
-    return F.to_date(F.col("change_ts"))
+def feed_files(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
+    """Data files of a feed by path, each as its path, size and time of change in one text."""
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    listed = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(top, True)
+    found = {}
+    while listed.hasNext():
+        status = listed.next()
+        path = status.getPath()
+        if not path.getName().startswith(("_", ".")):
+            found[path.toString()] = f"{path.toString()} {status.getLen()} {status.getModificationTime()}"
+    return found
 
 
-def monthly_batches(feeds: dict[str, DataFrame]) -> list[tuple[str, dict[str, DataFrame]]]:
-    """Split stored feeds into batches by the calendar month of each row's event date.
+def store_for(spark: SparkSession, root: str, files: dict[str, dict[str, str]]) -> MonitorStore:
+    """The store under `root` to go on with, or a new one.
 
-    Rows without a date form a last batch. Only the list of months (bounded by the calendar)
-    reaches the driver; the rows stay in Spark.
+    A store is of use only while every file it has taken is still there unchanged; otherwise its
+    rows can't be told from withdrawn ones, and a new store starts from all files.
     """
-    month = {name: F.coalesce(F.date_format(_event_day(name), "yyyy-MM"), F.lit(UNDATED)) for name in feeds}
-    months = set()
-    for name, df in feeds.items():
-        months |= {r[0] for r in df.select(month[name].alias("m")).distinct().collect()}
-    ordered = sorted(m for m in months if m != UNDATED) + ([UNDATED] if UNDATED in months else [])
-    return [
-        (m, {name: df.where(month[name] == F.lit(m)) for name, df in feeds.items()})
-        for m in ordered
-    ]
-
-
-def replay(store: MonitorStore, base: DataFrame, batches: list[tuple[str, dict[str, DataFrame]]]) -> DataFrame:
-    """Apply `batches` in order, skipping those already applied, and return the monitor."""
-    store.initialise(base)
-    done = store.applied_batches()
-    for batch_id, feeds in batches:
-        if batch_id not in done:
-            store.apply_batch(batch_id, feeds)
-    return store.table()
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(root)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    there = {f for own in files.values() for f in own.values()}
+    for status in fs.listStatus(top) if fs.exists(top) else ():
+        store = MonitorStore(spark, status.getPath().toString())
+        if store.applied_files() <= there:
+            return store
+    return MonitorStore(spark, f"{root}/{uuid.uuid4().hex}")

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from offerwatch.config import checkpoint_root, output_root
+from offerwatch.config import output_root
 from offerwatch.operators import (
     decisions,
     funnel,
@@ -391,18 +391,18 @@ def _feed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _stream_paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    scope = _scope(spark, folder)
-    return output_root(spark, "streams", scope, name), checkpoint_root(spark, "streams", scope, name)
+    """Where a stream keeps its table, and its progress beside it: neither is of use alone."""
+    root = output_root(spark, "streams", _scope(spark, folder), name)
+    return f"{root}/table", f"{root}/progress"
 
 
 def monitor_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the decision, letter and change feeds month by month into the monitor store."""
-    base, decision, letter, change = _t(spark, folder, *_MONITOR_INPUTS)
-    store = incremental.MonitorStore(spark, output_root(spark, "monitor_store", _scope(spark, folder)))
-    batches = incremental.monthly_batches(
-        {"decision": decision, "letter": letter, "change_record": change}
-    )
-    return incremental.replay(store, base, batches)
+    """Merge the feed files that arrived since the last run into the monitor store, as one batch."""
+    root = output_root(spark, "monitor_store", _scope(spark, folder))
+    files = {name: incremental.feed_files(spark, folder, name) for name in incremental.FEEDS}
+    store = incremental.store_for(spark, root, files)
+    store.apply_files(files)
+    return store.table()
 
 
 def stream_daily_call_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,9 +445,11 @@ def stream_wrong_language_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_monitor_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    store_dir, ckpt = _stream_paths(spark, folder, "monitor_store")
-    store = incremental.MonitorStore(spark, store_dir)
-    store.initialise(read_table(spark, folder, "base"))
-    streams = {name: _feed_stream(spark, folder, name) for name in incremental.FEEDS}
-    stream_monitor.monitor_upsert_stream(streams, store, ckpt)
+    """Bring the monitor store up to date with the base table, then with the three streams."""
+    root = output_root(spark, "streams", _scope(spark, folder), "monitor_store")
+    files = {"base": incremental.feed_files(spark, folder, "base")}
+    store = incremental.store_for(spark, root, files)
+    store.apply_files(files)
+    streams = {name: _feed_stream(spark, folder, name) for name in incremental.FEEDS if name != "base"}
+    stream_monitor.monitor_upsert_stream(streams, store, f"{store.root}/progress")
     return store.table()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerwatch.operators.keys import KEY
@@ -65,18 +65,26 @@ def hourly_calls_watermarked(calls: DataFrame, table_path: str, checkpoint: str,
     end; rows for hours already finalised are dropped as too late. Calls without a time are
     left out. The Parquet sink logs its commits in the checkpoint, so replays never duplicate.
 
-    Call times are stored without a zone; watermarks need zoned times, so they are read in
-    the session zone and the hour bounds are written back without one.
+    Call times are stored without a zone; watermarks need zoned times, so they are taken as UTC,
+    which has no clock changes, and the hour bounds are written back without a zone.
     """
+    at = F.col("call_ts")
+    second = F.extract(F.lit("SECOND"), at)
+    event = F.make_timestamp(F.year(at), F.month(at), F.day(at), F.hour(at), F.minute(at), second, F.lit("UTC"))
+
+    def clock(ts: str) -> Column:
+        since = F.make_dt_interval(secs=F.unix_seconds(ts).cast("decimal(18,6)"))
+        return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + since
+
     hourly = (
         calls.where(F.col("call_ts").isNotNull())
-        .withColumn("event_ts", F.col("call_ts").cast("timestamp"))
+        .withColumn("event_ts", event)
         .withWatermark("event_ts", lateness)
         .groupBy(F.window("event_ts", "1 hour"))
         .agg(F.count("*").alias("calls"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+            clock("window.start").alias("hour_start"),
+            clock("window.end").alias("hour_end"),
             "calls",
         )
     )

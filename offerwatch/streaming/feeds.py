@@ -8,18 +8,25 @@ from pyspark.sql.streaming import StreamingQuery
 from offerwatch.sources.schemas import SCHEMAS
 
 
+#: Files of any age are read: a feed may deliver a file long after newer ones.
+ANY_AGE = "36500d"
+#: Feed bytes per micro-batch, so that the number of batches follows the data and not its files.
+BATCH_BYTES = 64 << 30
+
+
 def stream_feed(spark: SparkSession, folder: str, name: str, file_filter: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed `name` as a stream of the Parquet files in `folder`, oldest first.
 
     `file_filter` is a glob on file names (for example ``'call_record.parquet'`` when several
-    feeds share one folder). Each micro-batch takes at most `max_files_per_trigger` new files.
+    feeds share one folder). Each micro-batch takes new files up to BATCH_BYTES, or up to
+    `max_files_per_trigger` of them.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false").option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     return reader.parquet(folder)

@@ -19,10 +19,6 @@ ALERT_COLUMNS = (
     "check_language",
 )
 
-# A micro-batch's offending letters are broadcast into the join when there are at most this
-# many; above it both sides are shuffled on the account instead.
-BROADCAST_ALERT_ROWS = 1_000_000
-
 
 def decided_population(base: DataFrame, decision: DataFrame) -> DataFrame:
     """Base rows paired with each of their decisions that has a status."""
@@ -37,8 +33,7 @@ def wrong_language_alerts_stream(letter_stream: DataFrame, decided: DataFrame, a
     """Append one alert per offending streamed letter and matching decided base row.
 
     Each micro-batch keeps only deny-listed letters, then joins them with the static decided
-    population. The batch is counted first and broadcast when small, so the static side is
-    scanned but never shuffled. Alerts of a batch go to their own partition
+    population. Spark broadcasts them when they turn out small. Alerts of a batch go to their own partition
     (``batch_id=<n>``), replaced on replay, so each alert is stored once.
     """
 
@@ -46,11 +41,7 @@ def wrong_language_alerts_stream(letter_stream: DataFrame, decided: DataFrame, a
         bad = letters(batch, "letter_trigger_date", "letter_code", "language").where(
             wrong_language(F.col("language"), F.col("letter_code")) & F.col(KEY).isNotNull()
         )
-        n = bad.count()
-        if n == 0:
-            return
-        side = F.broadcast(bad) if n <= BROADCAST_ALERT_ROWS else bad
-        alerts = decided.join(side, KEY).select(
+        alerts = decided.join(bad, KEY).select(
             *ALERT_COLUMNS[:-1], F.lit("Wrong").alias("check_language")
         )
         alerts.write.mode("overwrite").parquet(f"{alerts_path.rstrip('/')}/batch_id={batch_id}")

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from offerwatch.functions.text import clean_name
 from offerwatch.operators import decisions, letters, monitor, response
+from offerwatch.plans import jobs
 from offerwatch.plans.incremental import MonitorStore
 from offerwatch.sources import read_table
+from offerwatch.sources.schemas import SCHEMAS
 from offerwatch.streaming import calls as stream_calls
 from offerwatch.streaming import decisions as stream_decisions
 from offerwatch.streaming import feeds
@@ -139,7 +143,7 @@ def test_incremental_store_matches_full_monitor_whatever_the_split(spark, folder
             before = store.table().collect()
             assert store.apply_batch("b0", {name: parts[0] for name, parts in split.items()}) is False
             assert not diff(store.table().collect(), before)
-    assert store.applied_batches() == {"b0", "b1", "b2"}
+    assert store.applied_batches() == {"base", "b0", "b1", "b2"}
     assert not diff(store.table().collect(), expected)
 
 
@@ -156,7 +160,7 @@ def test_incremental_store_after_each_batch_equals_monitor_so_far(spark, data_ro
     # A new store object on the same folder resumes where the first left off.
     resumed = MonitorStore(spark, f"{scratch_dir}/store")
     resumed.initialise(t["base"])
-    assert resumed.buckets == 4 and resumed.applied_batches() == {"first"}
+    assert resumed.buckets == 4 and resumed.applied_batches() == {"base", "first"}
     assert not diff(resumed.table().collect(), so_far.collect())
     resumed.apply_batch("second", {"decision": parts["decision"][1], "letter": parts["letter"][1],
                                    "change_record": t["change_record"]})
@@ -175,3 +179,98 @@ def test_monitor_upsert_stream_matches_full_monitor(spark, folder, scratch_dir):
     monitor_upsert_stream(streams, store, f"{scratch_dir}/ckpt")
     expected = monitor.campaign_monitor(t["base"], t["decision"], t["letter"], t["change_record"])
     assert not diff(store.table().collect(), expected.collect())
+
+
+@pytest.fixture()
+def growing(data_root, scratch_dir):
+    """A folder of feeds stored as folders of files, to which a test can add files."""
+    for name in ("base", "decision", "letter", "change_record", "call_record"):
+        write_chunks(f"{data_root}/sf0.001/{name}.parquet", f"{scratch_dir}/feeds/{name}.parquet", 2)
+    return f"{scratch_dir}/feeds"
+
+
+def _late_rows(spark, folder):
+    """A new account and a late decision on a known one, both made up for the test."""
+    base = pq.read_table(f"{folder}/base.parquet")
+    decision = pq.read_table(f"{folder}/decision.parquet").slice(0, 1)
+    known = next(a for a in base["acct_num"].to_pylist() if a is not None)
+    place = decision.schema.get_field_index("acct_decision_id")
+    late = decision.set_column(place, "acct_decision_id", pa.array([known], pa.int64()))
+    place = base.schema.get_field_index("acct_num")
+    new = base.slice(0, 1).set_column(place, "acct_num", pa.array([77], pa.int64()))
+    pq.write_table(late, f"{folder}/decision.parquet/part-late.parquet")
+    pq.write_table(new, f"{folder}/base.parquet/part-late.parquet")
+
+
+@pytest.mark.parametrize("job", ["monitor_incremental_merge", "stream_monitor_upsert"])
+def test_monitor_takes_late_rows_and_new_accounts(spark, growing, job):
+    run = getattr(jobs, job)
+    assert not diff(run(spark, growing).collect(), jobs.campaign_monitor(spark, growing).collect())
+    _late_rows(spark, growing)
+    expected = jobs.campaign_monitor(spark, growing).collect()
+    assert any(r["acct_num"] == 77 for r in expected)
+    assert not diff(run(spark, growing).collect(), expected)
+    # A file that changed in place can't be merged; the store starts anew.
+    pq.write_table(pq.read_table(f"{growing}/base.parquet/part-late.parquet").slice(0, 0),
+                   f"{growing}/base.parquet/part-late.parquet")
+    assert not diff(run(spark, growing).collect(), jobs.campaign_monitor(spark, growing).collect())
+
+
+def test_monitor_of_empty_feeds_is_empty(spark, data_root, scratch_dir):
+    for name in ("base", "decision", "letter", "change_record"):
+        table = pq.read_table(f"{data_root}/sf0.001/{name}.parquet").slice(0, 0)
+        pq.write_table(table, f"{scratch_dir}/{name}.parquet")
+    assert jobs.monitor_incremental_merge(spark, scratch_dir).collect() == []
+
+
+def test_streams_read_files_older_than_those_seen(spark, growing):
+    """Files keep arriving with old timestamps; none may be skipped."""
+    jobs.stream_daily_call_volume(spark, growing).collect()
+    source = f"{growing}/call_record.parquet/part-000.parquet"
+    late = f"{growing}/call_record.parquet/part-late.parquet"
+    pq.write_table(pq.read_table(source), late)
+    old = os.path.getmtime(source) - 10 * 86400
+    os.utime(late, (old, old))
+    got = jobs.stream_daily_call_volume(spark, growing).collect()
+    assert not diff(got, jobs.daily_call_volume(spark, growing).collect())
+
+
+def test_late_arrivals_over_a_clock_change(spark):
+    """A call in the hour that a spring clock change skips, received a day and 15 minutes later."""
+    calls = spark.sql(
+        "SELECT 1L AS acct_num, DATE'2026-03-08' AS call_date, TIMESTAMP_NTZ'2026-03-08 02:30:00' AS call_ts, "
+        "TIMESTAMP_NTZ'2026-03-09 02:45:00.5' AS received_at"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/Toronto"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            row = response.late_call_arrivals(calls).first()
+            assert (row["late_calls"], row["max_delay_seconds"]) == (1, 87300)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_cleaning_names_twice_changes_nothing(spark):
+    names = spark.createDataFrame([("ßabc",), (" fRANÇAIS",), ("ǆx",), (None,)], "name string")
+    once = names.select(clean_name(F.col("name")).alias("name"))
+    twice = once.select(clean_name(F.col("name")).alias("name"))
+    assert once.collect() == twice.collect()
+
+
+def test_hourly_calls_drop_late_rows_and_keep_hours_apart(spark, scratch_dir):
+    """Two calls around a skipped hour, one much later, then one that comes too late; all made up for the test."""
+    feed, table, progress = (f"{scratch_dir}/{n}" for n in ("calls", "out", "progress"))
+    template = "SELECT 1L AS acct_num, NULL AS call_date, TIMESTAMP_NTZ'{}' AS call_ts, NULL AS received_at, NULL AS channel, NULL AS notes"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+    try:
+        for times in (["2026-03-08 02:30:00", "2026-03-08 03:30:00", "2026-03-09 12:00:00"], ["2026-03-08 03:40:00", "2026-03-10 12:00:00"]):
+            rows = spark.sql(" UNION ALL ".join(template.format(t) for t in times))
+            types = {f.name: f.dataType for f in SCHEMAS["call_record"].fields}
+            rows.select(*[F.col(n).cast(t).alias(n) for n, t in types.items()]).coalesce(1).write.mode("append").parquet(feed)
+            stream_calls.hourly_calls_watermarked(feeds.stream_feed(spark, feed, "call_record"), table, progress)
+        got = {(str(r["hour_start"]), r["calls"]) for r in spark.read.parquet(table).collect()}
+        assert got == {("2026-03-08 02:00:00", 1), ("2026-03-08 03:00:00", 1), ("2026-03-09 12:00:00", 1)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
