@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerwatch.llm.common import read
+from offerwatch.llm.common import cut_lineage, read
 
 #: 0 gives every source the same weight, 1 leaves the sources as they are.
 TEMPER = 0.5
 SEED = 17
 #: Larger means are drawn as a sum of draws with means up to this, where exp(-mean) is exact enough.
 LARGEST_MEAN = 64.0
+#: Rates of up to so many sources are sent to every task.
+MOST_SENT = 100_000
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", text: str = "text", temper: float = TEMPER) -> DataFrame:
@@ -77,7 +79,9 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = SEED, key: str = "doc_id"
     `rates` holds source and rate; a null source is a source like others, and one without a rate
     keeps rate 1. Rows with the same key and source share a draw, null keys included.
     """
-    rates = rates.select(F.col("source").alias("rated"), "rate")
+    rates = cut_lineage(rates.select(F.col("source").alias("rated"), "rate"))
+    if rates.count() <= MOST_SENT:  # else the documents meet them in a shuffle
+        rates = F.broadcast(rates)
     docs = docs.select(F.struct("*").alias("row"), F.col(source).alias("from"), F.col(key).alias("key"))
     docs = docs.join(rates, F.col("from").eqNullSafe(F.col("rated")), "left")
     named = (F.lit(seed), F.coalesce(F.col("key").cast("string"), F.lit("")), F.coalesce("from", F.lit("")))
