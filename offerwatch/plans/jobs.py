@@ -197,6 +197,10 @@ def repeated_letters(spark: SparkSession, folder: str) -> DataFrame:
     return letters.repeated_letters(read_table(spark, folder, "letter"))
 
 
+def letter_turnaround_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    return letters.letter_turnaround_by_week(*_t(spark, folder, "decision", "letter"))
+
+
 def letter_code_status_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return letters.letter_code_status_mismatch(*_t(spark, folder, "decision", "letter"))
 
