@@ -4,7 +4,7 @@ The network sees two words on either side and gives a probability to every word
 words are classes of their own; the others share classes, in which each has its own share of the
 corpus. A document's score is the sum of the log-probabilities of all its words (a
 pseudo-likelihood). Word counts come from all documents, and every document trains the network:
-each task trains a copy on its own rows, and the copies are averaged pairwise up a tree.
+each task trains a copy on its own rows, and the copies are averaged up a tree.
 """
 
 from __future__ import annotations
