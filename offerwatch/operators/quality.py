@@ -117,10 +117,10 @@ def _profile_sql(table: str, columns: list[str]) -> str:
 
 
 def _quality_sql() -> str:
-    from offerwatch.sources.schemas import SCHEMAS
+    from offerwatch.sources.schemas import SCHEMAS, TABLE_NAMES
 
     return "\nUNION ALL\n".join(
-        _profile_sql(name, [f.name for f in schema.fields]) for name, schema in SCHEMAS.items()
+        _profile_sql(name, [f.name for f in SCHEMAS[name].fields]) for name in TABLE_NAMES
     )
 
 

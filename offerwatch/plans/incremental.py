@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerwatch.operators.keys import KEY
+from offerwatch.operators.letters import judged_letters
 from offerwatch.operators.monitor import campaign_monitor
 from offerwatch.sources.schemas import KEY_COLUMNS, SCHEMAS
 from offerwatch.sources.tables import table_path
@@ -252,6 +253,22 @@ class MonitorStore:
         )
 
 
+class LetterExceptionStore(MonitorStore):
+    """Missing and mistimed letters, kept current in the way of the monitor.
+
+    Stored are all pairs of decisions and letters, those in order too: so a bucket whose last
+    exception is withdrawn still has rows to replace it with.
+    """
+
+    def _monitor_for(self, buckets: list[int]) -> DataFrame:
+        feeds = (self._received(n, buckets) for n in ("base", "decision", "letter"))
+        return judged_letters(*feeds).withColumn(BUCKET, self._bucket(KEY))
+
+    def table(self) -> DataFrame:
+        """The exceptions as they stand, in the columns of `letter_exceptions`."""
+        return super().table().where(F.col("reason").isNotNull())
+
+
 # -- taking stored feeds file by file ------------------------------------------------------------
 
 def feed_files(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
@@ -268,7 +285,9 @@ def feed_files(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
     return found
 
 
-def store_for(spark: SparkSession, root: str, files: dict[str, dict[str, str]]) -> MonitorStore:
+def store_for(
+    spark: SparkSession, root: str, files: dict[str, dict[str, str]], kind: type[MonitorStore] = MonitorStore
+) -> MonitorStore:
     """The store under `root` to go on with, or a new one.
 
     A store is of use only while every file it has taken is still there unchanged; otherwise its
@@ -279,7 +298,7 @@ def store_for(spark: SparkSession, root: str, files: dict[str, dict[str, str]])
     fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     there = {f for own in files.values() for f in own.values()}
     for status in fs.listStatus(top) if fs.exists(top) else ():
-        store = MonitorStore(spark, status.getPath().toString())
+        store = kind(spark, status.getPath().toString())
         if store.applied_files() <= there:
             return store
-    return MonitorStore(spark, f"{root}/{uuid.uuid4().hex}")
+    return kind(spark, f"{root}/{uuid.uuid4().hex}")

@@ -13,9 +13,12 @@ import hashlib
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from offerwatch.config import output_root
+from offerwatch.config import fresh_checkpoint_dir, output_root
 from offerwatch.operators import (
+    backlog,
+    campaigns,
     decisions,
+    follow_up,
     funnel,
     letters,
     limits,
@@ -257,6 +260,18 @@ def response_rate_by_offer_amount(spark: SparkSession, folder: str) -> DataFrame
     return funnel.response_rate_by_offer_amount(*_t(spark, folder, "base", "call_record"))
 
 
+def campaign_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.campaign_backlog_by_day(*_t(spark, folder, *_ALL))
+
+
+def response_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.response_by_campaign(*_t(spark, folder, "campaign_contact", "call_record"))
+
+
+def uplift_by_offer_step(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.uplift_by_offer_step(*_t(spark, folder, "base", "offer_assignment", "call_record"))
+
+
 def responders_without_decision(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.responders_without_decision(*_t(spark, folder, "base", "call_record", "decision"))
 
@@ -273,6 +288,27 @@ def decision_to_letter_lag(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.decision_to_letter_lag(*_t(spark, folder, "decision", "letter"))
 
 
+# -- batches that follow from the audit -------------------------------------------------------
+
+def _follow_up(spark: SparkSession, batch: DataFrame, name: str) -> DataFrame:
+    """Keep what is due and what was set aside as two tables, and return what is due."""
+    batch = write_table(batch, fresh_checkpoint_dir(spark, name))
+    write_table(follow_up.set_aside(batch), output_root(spark, name, "set_aside"))
+    return write_table(follow_up.due(batch), output_root(spark, name, "due"))
+
+
+def letter_reissue_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Letters still to send; accounts with contradictory decisions are kept in a table of their own."""
+    batch = follow_up.letter_reissues(*_t(spark, folder, "base", "decision", "letter"))
+    return _follow_up(spark, batch, "letter_reissue")
+
+
+def limit_correction_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Limit corrections to post; unclear accounts are kept in a table of their own, with the reason."""
+    batch = follow_up.limit_corrections(*_t(spark, folder, "base", "decision", "change_record"))
+    return _follow_up(spark, batch, "limit_correction")
+
+
 # -- feed quality -----------------------------------------------------------------------------
 
 def table_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,6 +393,10 @@ def segment_province_response_smoothing(spark: SparkSession, folder: str) -> Dat
     return smoothing.smoothed_response_rates(*_t(spark, folder, "base", "call_record"))
 
 
+def approval_rate_by_segment_province(spark: SparkSession, folder: str) -> DataFrame:
+    return smoothing.smoothed_approval_rates(*_t(spark, folder, "base", "decision"))
+
+
 # -- runs that keep tables --------------------------------------------------------------------
 
 def load_campaign_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,12 +488,23 @@ def stream_wrong_language_alerts(spark: SparkSession, folder: str) -> DataFrame:
         return wrong_language_letters(spark, folder).limit(0)
 
 
-def stream_monitor_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the monitor store up to date with the base table, then with the three streams."""
-    root = output_root(spark, "streams", _scope(spark, folder), "monitor_store")
+def _upsert(spark: SparkSession, folder: str, name: str, kind: type[incremental.MonitorStore],
+            streamed: tuple[str, ...]) -> DataFrame:
+    """Bring a store up to date with the base table, then with the `streamed` feeds."""
+    root = output_root(spark, "streams", _scope(spark, folder), name)
     files = {"base": incremental.feed_files(spark, folder, "base")}
-    store = incremental.store_for(spark, root, files)
+    store = incremental.store_for(spark, root, files, kind)
     store.apply_files(files)
-    streams = {name: _feed_stream(spark, folder, name) for name in incremental.FEEDS if name != "base"}
+    streams = {feed: _feed_stream(spark, folder, feed) for feed in streamed}
     stream_monitor.monitor_upsert_stream(streams, store, f"{store.root}/progress")
     return store.table()
+
+
+def stream_monitor_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The monitor kept from the base table and the three other feeds as streams."""
+    return _upsert(spark, folder, "monitor_store", incremental.MonitorStore, ("decision", "letter", "change_record"))
+
+
+def stream_letter_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and mistimed letters kept from the base table and the decision and letter streams."""
+    return _upsert(spark, folder, "letter_exceptions", incremental.LetterExceptionStore, ("decision", "letter"))

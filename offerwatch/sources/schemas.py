@@ -1,4 +1,4 @@
-"""Declared schemas of the five campaign feeds.
+"""Declared schemas of the five campaign feeds, and of the offer test and the contact history beside them.
 
 Money is DECIMAL(18,2) so limit checks compare exactly to the cent; dates are calendar days and
 timestamps carry no time zone. Every column is nullable and no key is assumed unique: the audit
@@ -61,15 +61,35 @@ LETTER = T.StructType(
     ]
 )
 
+OFFER_ASSIGNMENT = T.StructType(
+    [
+        T.StructField("acct_num", T.LongType()),
+        T.StructField("offer_step", T.IntegerType()),
+        T.StructField("assigned_date", T.DateType()),
+    ]
+)
+
+CAMPAIGN_CONTACT = T.StructType(
+    [
+        T.StructField("acct_num", T.LongType()),
+        T.StructField("campaign_id", T.StringType()),
+        T.StructField("contact_date", T.DateType()),
+        T.StructField("medium", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "base": BASE,
     "call_record": CALL_RECORD,
     "decision": DECISION,
     "change_record": CHANGE_RECORD,
     "letter": LETTER,
+    "offer_assignment": OFFER_ASSIGNMENT,
+    "campaign_contact": CAMPAIGN_CONTACT,
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# The five feeds that the audit questions read.
+TABLE_NAMES: tuple[str, ...] = ("base", "call_record", "decision", "change_record", "letter")
 
 # The account key of each feed; `decision` calls it acct_decision_id.
 KEY_COLUMNS: dict[str, str] = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-from offerwatch.sources.schemas import TABLE_NAMES
+from offerwatch.sources.schemas import SCHEMAS
 
 
 def _norm(v):
@@ -36,7 +36,7 @@ def normalise(rows) -> Counter:
 
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

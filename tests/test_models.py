@@ -13,6 +13,7 @@ from offerwatch.functions.special import digamma, lgamma, trigamma
 from offerwatch.operators import propensity, smoothing
 from offerwatch.plans import jobs
 from offerwatch.sources import read_table
+from tests.compare import diff, duckdb_rows
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +97,7 @@ def test_smoothing_finds_the_likelihood_maximum(spark, data_root, sample):
     folder = str(data_root / sample)
     base, calls = read_table(spark, folder, "base"), read_table(spark, folder, "call_record")
     cells = smoothing.response_cells(base, calls)
-    pairs = [(r["accounts"], r["responders"]) for r in cells.collect()]
+    pairs = [(r["tried"], r["hits"]) for r in cells.collect()]
     prior = smoothing.fit_beta_binomial(cells)
     assert prior is not None
     a, b = prior
@@ -118,5 +119,74 @@ def test_smoothing_finds_the_likelihood_maximum(spark, data_root, sample):
 
 def test_smoothing_without_spread_falls_back_to_pooled_rate(spark):
     # Made-up cells whose rates are identical: no finite maximiser exists.
-    cells = spark.createDataFrame([(100, 50), (200, 100), (400, 200)], "accounts bigint, responders bigint")
-    assert smoothing.fit_beta_binomial(cells) is None
+    assert smoothing.fit_beta_binomial(_cells(spark, [(100, 50), (200, 100), (400, 200)])) is None
+    # All or nothing in every cell: the likelihood rises toward a + b = 0.
+    assert smoothing.fit_beta_binomial(_cells(spark, [(5, 5), (7, 0), (0, 0)])) is None
+    assert smoothing.fit_beta_binomial(_cells(spark, [])) is None
+
+
+def _cells(spark, rows):
+    return spark.createDataFrame(rows, "tried bigint, hits bigint").coalesce(1)
+
+
+def test_smoothing_sees_small_spread_in_very_large_cells(spark):
+    """Made-up cells of a billion accounts whose rates differ by a few binomial standard deviations."""
+    n = 10**9
+    off = [-3, -2, -1, 0, 1, 2, 3]
+    prior = smoothing.fit_beta_binomial(_cells(spark, [(n, n // 2 + round(k * 0.5 * n**0.5)) for k in off]))
+    # Rates vary by 4 binomial variances, so the prior's own variance is 3 of them.
+    assert prior is not None and abs(sum(prior) / (n / 3) - 1) < 0.01
+    within = [(n, n // 2 + round(0.5 * k * 0.5 * n**0.5 / 2)) for k in off]
+    assert smoothing.fit_beta_binomial(_cells(spark, within)) is None
+
+
+def test_smoothing_says_when_the_fit_did_not_converge(spark):
+    cells = _cells(spark, [(10, 1), (2000, 900), (30, 29), (5, 0)])
+    assert smoothing.fit_beta_binomial(cells) is not None
+    with pytest.raises(smoothing.NotConverged):
+        smoothing.fit_beta_binomial(cells, max_steps=1)
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_approval_rates_lie_between_raw_and_expected(spark, data_root, sample):
+    folder = str(data_root / sample)
+    rows = jobs.approval_rate_by_segment_province(spark, folder).collect()
+    _, exact = duckdb_rows(folder, APPROVAL_CELLS_SQL)
+    assert not diff([r[:5] for r in rows], exact)
+    assert len({r["expected_rate"] for r in rows}) == 1
+    for r in rows:
+        low, high = sorted((r["raw_rate"], r["expected_rate"]))
+        assert low - 1e-12 <= r["smoothed_rate"] <= high + 1e-12
+
+
+APPROVAL_CELLS_SQL = """
+WITH member AS (SELECT DISTINCT segment, province, acct_num FROM base),
+outcome AS (
+    SELECT acct_decision_id AS acct_num, bool_or(decision_status = 'AP') AS approved
+    FROM decision WHERE decision_status IN ('AP', 'DL') GROUP BY ALL
+)
+SELECT segment, province, count(*) AS decided, count(*) FILTER (WHERE approved) AS approved,
+       count(*) FILTER (WHERE approved) / count(*) AS raw_rate
+FROM member JOIN outcome USING (acct_num) GROUP BY ALL
+"""
+
+
+def test_offer_uplift_finds_a_planted_effect(spark):
+    """Made-up accounts that respond the more often the larger their offer, from 10% to 70%."""
+    ids = spark.range(8000)
+    offer = (F.pmod(F.xxhash64("id"), F.lit(13)) + 2) * 250
+    base = ids.select(
+        F.col("id").alias("acct_num"),
+        F.lit(10000).cast("decimal(18,2)").alias("credit_limit"),
+        offer.cast("decimal(18,2)").alias("offer_amount"),
+        F.lit("MASS").alias("segment"),
+        F.lit("ON").alias("province"),
+        F.lit("2020-01-01").cast("date").alias("open_date"),
+    )
+    chance = 0.1 + 0.6 * (F.col("offer_amount").cast("double") - 500) / 3000
+    lucky = F.pmod(F.xxhash64("acct_num", F.lit(5)), F.lit(1000)) / 1000.0
+    calls = base.where(lucky < chance).select("acct_num")
+    found = propensity.offer_uplift(propensity.fit_response_model(base, calls), base)
+    inner = found.where(F.col("offer_amount").between(750, 2750))
+    # 500 more raise the chance by a tenth.
+    assert 0.06 < inner.agg(F.avg("uplift")).first()[0] < 0.14
