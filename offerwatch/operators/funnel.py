@@ -7,57 +7,36 @@ to the population.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerwatch.functions.rules import APPROVED, expected_limit
-from offerwatch.operators.decisions import approval_decline_rates
+from offerwatch.operators.facts import account_facts, lacks_dated_letter, targeted, wrong_limit
 from offerwatch.operators.keys import KEY, accounts, changes, decided_accounts, decisions
-from offerwatch.operators.letters import letter_exceptions, wrong_language_letters
-from offerwatch.operators.limits import limit_mismatch_amounts, unapplied_limit_changes
-from offerwatch.operators.response import campaign_population
-
-
-def _distinct_accounts(df: DataFrame, name: str) -> DataFrame:
-    """One-row frame: distinct non-NULL accounts of `df` as column `name`."""
-    return df.agg(F.count_distinct(KEY).alias(name))
 
 
 def campaign_kpi_summary(base: DataFrame, call_record: DataFrame, decision: DataFrame,
                          change_record: DataFrame, letter: DataFrame) -> DataFrame:
-    """One-row scorecard of the five audit questions.
-
-    Every figure is a one-row aggregate; they are attached side by side as scalar subqueries.
-    """
-    base_accounts = accounts(base)
-    responders = accounts(call_record).join(base_accounts, KEY, "left_semi")
-    rates = approval_decline_rates(decision)
-    missing = letter_exceptions(base, decision, letter, "day").where(F.col("reason") == "missing")
-    scalars = {
-        "total_population": campaign_population(base).scalar(),
-        "responders": responders.agg(F.count("*")).scalar(),
-        "base_accounts": base_accounts.agg(F.count("*")).scalar(),
-        "mismatched_accounts": _distinct_accounts(
-            limit_mismatch_amounts(base, decision, change_record), "n"
-        ).scalar(),
-        "unapplied_accounts": _distinct_accounts(
-            unapplied_limit_changes(base, decision, change_record), "n"
-        ).scalar(),
-        "missing_letter_accounts": _distinct_accounts(missing, "n").scalar(),
-        "wrong_language_accounts": _distinct_accounts(
-            wrong_language_letters(base, decision, letter), "n"
-        ).scalar(),
-    }
-    return rates.select(
-        scalars["total_population"].alias("total_population"),
-        scalars["responders"].alias("responders"),
-        F.try_divide(scalars["responders"], scalars["base_accounts"]).alias("response_rate"),
-        "approval_rate",
-        "decline_rate",
-        scalars["mismatched_accounts"].alias("mismatched_accounts"),
-        scalars["unapplied_accounts"].alias("unapplied_accounts"),
-        scalars["missing_letter_accounts"].alias("missing_letter_accounts"),
-        scalars["wrong_language_accounts"].alias("wrong_language_accounts"),
+    """One-row scorecard of the five audit questions, from one row of facts per account."""
+    has_account, decided = F.col(KEY).isNotNull(), F.col("with_status") > 0
+
+    def number(condition: Column) -> Column:
+        return F.count(F.when(targeted() & condition, 1))
+
+    def share(of: str) -> Column:
+        return F.try_divide(F.sum(of), F.sum(F.when(has_account, F.col("decisions")).otherwise(0)))
+
+    responders = number(F.col("calls") > 0)
+    return account_facts(base, decision, change_record, letter, call_record).agg(
+        F.coalesce(F.sum(F.when(has_account, F.col("base_rows"))), F.lit(0)).alias("total_population"),
+        responders.alias("responders"),
+        F.try_divide(responders, number(F.lit(True))).alias("response_rate"),
+        share("approvals").alias("approval_rate"),
+        share("declines").alias("decline_rate"),
+        number(wrong_limit()).alias("mismatched_accounts"),
+        number((F.col("approvals") > 0) & F.col("most_applied").isNull()).alias("unapplied_accounts"),
+        number(decided & lacks_dated_letter()).alias("missing_letter_accounts"),
+        number(decided & (F.col("wrong_letters") > 0)).alias("wrong_language_accounts"),
     )
 
 

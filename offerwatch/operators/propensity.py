@@ -27,9 +27,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerwatch.config import fresh_checkpoint_dir
 from offerwatch.operators.keys import KEY, accounts, decisions
-from offerwatch.plans.writing import write_table
+from offerwatch.operators.smoothing import NotConverged
 
 LABEL = "label"
 SCORE = "score"
@@ -71,13 +70,12 @@ def base_accounts(base: DataFrame) -> DataFrame:
     )
 
 
-def propensity_pipeline(bands: int = 8, reg: float = 1e-4, max_iter: int = 30) -> Pipeline:
+def propensity_pipeline(bands: int = 8, reg: float = 1e-4, max_iter: int = 200) -> Pipeline:
     """Feature derivation, banding and one-hot coding, then a logistic regression.
 
     Numeric columns enter both as values and as quantile bands (`bands` each), so the model can
     follow a response that rises and then falls with the offer size. Each solver iteration is
-    one pass over the data; with about forty coefficients L-BFGS settles within `max_iter`
-    (scores then move by less than 1e-6), so more passes would only cost time.
+    one pass over the data; the solver stops once the loss changes by less than a part in 10^6.
     """
     # Multi-column stages: all categories are indexed in one pass, all bands cut in another.
     indexer = StringIndexer(inputCols=list(_CATEGORICAL), outputCols=[f"{c}_ix" for c in _CATEGORICAL],
@@ -87,7 +85,7 @@ def propensity_pipeline(bands: int = 8, reg: float = 1e-4, max_iter: int = 30) -
     coded = [f"{c}_ix" for c in _CATEGORICAL] + [f"{c}_band" for c in _BANDED]
     encoder = OneHotEncoder(inputCols=coded, outputCols=[f"{c}_vec" for c in coded], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*_NUMERIC, *[f"{c}_vec" for c in coded]], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=reg, maxIter=max_iter, tol=1e-5)
+    model = LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=reg, maxIter=max_iter, tol=1e-6)
     return Pipeline(stages=[SQLTransformer(statement=_DERIVE), indexer, bander, encoder, assembler, model])
 
 
@@ -97,17 +95,21 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(KEY, vector_to_array("probability")[1].alias(SCORE))
 
 
-def _fit(training: DataFrame) -> PipelineModel:
-    # The pipeline scans its input once per stage and once per solver iteration. The prepared
-    # rows are written once under the checkpoint dir (a lineage cut: a lost executor never
-    # rejoins the feeds) and kept in memory while the solver runs.
-    spark = training.sparkSession
-    prepared = write_table(training, fresh_checkpoint_dir(spark, "propensity_training"))
-    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+def fit(training: DataFrame, pipeline: Pipeline | None = None) -> PipelineModel:
+    """The pipeline fitted to labelled rows; raises `NotConverged` if its solver ran out of steps.
+
+    The pipeline scans its input once per stage and once per solver iteration, so `training`
+    should be a stored table (`offerwatch.plans.writing.scratch_table`).
+    """
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return propensity_pipeline().fit(prepared)
+        model = (pipeline or propensity_pipeline()).fit(training)
     finally:
-        prepared.unpersist()
+        training.unpersist()
+    solved = model.stages[-1]
+    if solved.summary.totalIterations >= solved.getMaxIter():
+        raise NotConverged(f"no settled model after {solved.getMaxIter()} iterations")
+    return model
 
 
 def response_training_set(base: DataFrame, call_record: DataFrame) -> DataFrame:
@@ -131,16 +133,8 @@ def approval_training_set(base: DataFrame, decision: DataFrame) -> DataFrame:
     return base_accounts(base).join(outcomes, KEY, "inner").select(*base.columns, LABEL)
 
 
-def fit_response_model(base: DataFrame, call_record: DataFrame) -> PipelineModel:
-    return _fit(response_training_set(base, call_record))
-
-
-def fit_approval_model(base: DataFrame, decision: DataFrame) -> PipelineModel:
-    return _fit(approval_training_set(base, decision))
-
-
-def offer_uplift(model: PipelineModel, base: DataFrame, increase: float = 500.0) -> DataFrame:
-    """Per account: response score at its offer and at the offer raised by `increase`.
+def offer_uplift(model: PipelineModel, rows: DataFrame, increase: float = 500.0) -> DataFrame:
+    """Per row of `rows` (`base_accounts`): response score at its offer and at the offer raised by `increase`.
 
     The uplift is the difference. It reads what the fitted model says about offer size among
     otherwise similar accounts, so it is only as causal as the offers were assigned at random
@@ -149,10 +143,9 @@ def offer_uplift(model: PipelineModel, base: DataFrame, increase: float = 500.0)
     Both scores come from one pass: the rows are scored, their offer is raised, and the same
     pipeline scores them again, with no join between the two.
     """
-    money = base.schema["offer_amount"].dataType
-    rows = base_accounts(base)
+    money = rows.schema["offer_amount"].dataType
     at_offer = model.transform(rows).select(
-        *base.columns, F.col("offer_amount").alias("offered"), vector_to_array("probability")[1].alias("score_at_offer")
+        *rows.columns, F.col("offer_amount").alias("offered"), vector_to_array("probability")[1].alias("score_at_offer")
     )
     raised = at_offer.withColumn("offer_amount", (F.col("offer_amount") + F.lit(increase)).cast(money))
     return model.transform(raised).select(

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerwatch.functions.rules import KNOWN_STATUSES, LANGUAGES, LETTER_CODES
 from offerwatch.functions.text import clean_code, clean_name
@@ -17,6 +18,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def short_value(df: DataFrame, column: str) -> Column:
+    """`column`, long texts replaced by their SHA-256, to tell values apart without moving them."""
+    value = F.col(column)
+    if df.schema[column].dataType != T.StringType():
+        return value
+    return F.when(F.length(value) < 64, value).otherwise(F.sha2(value, 256))
+
+
 def column_profile(name: str, df: DataFrame) -> DataFrame:
     """Per column of `df`: table rows, NULLs and distinct non-NULL values.
 
@@ -26,7 +35,7 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
     aggs = [F.count("*").alias("_rows")]
     for c in df.columns:
         aggs.append(F.count(c).alias(f"_nn_{c}"))
-        aggs.append(F.count_distinct(c).alias(f"_d_{c}"))
+        aggs.append(F.count_distinct(short_value(df, c)).alias(f"_d_{c}"))
     stats = df.agg(*aggs)
     rows = [
         F.struct(

@@ -9,11 +9,13 @@ folder (`offerwatch.config.output_root`) and return it read back.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from offerwatch.config import fresh_checkpoint_dir, output_root
+from offerwatch.config import output_root
 from offerwatch.operators import (
     backlog,
     campaigns,
@@ -31,7 +33,7 @@ from offerwatch.operators import (
     smoothing,
 )
 from offerwatch.plans import audit_run, incremental
-from offerwatch.plans.writing import write_table
+from offerwatch.plans.writing import scratch_table, write_table
 from offerwatch.sources import curated, read_table
 from offerwatch.streaming import calls as stream_calls
 from offerwatch.streaming import decisions as stream_decisions
@@ -292,9 +294,9 @@ def decision_to_letter_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def _follow_up(spark: SparkSession, batch: DataFrame, name: str) -> DataFrame:
     """Keep what is due and what was set aside as two tables, and return what is due."""
-    batch = write_table(batch, fresh_checkpoint_dir(spark, name))
-    write_table(follow_up.set_aside(batch), output_root(spark, name, "set_aside"))
-    return write_table(follow_up.due(batch), output_root(spark, name, "due"))
+    with scratch_table(batch, name) as stored:
+        write_table(follow_up.set_aside(stored), output_root(spark, name, "set_aside"))
+        return write_table(follow_up.due(stored), output_root(spark, name, "due"))
 
 
 def letter_reissue_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,37 +358,32 @@ def approx_mismatch_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- models -----------------------------------------------------------------------------------
 
-def _model_paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+def _modelled(spark: SparkSession, folder: str, name: str, labelled: DataFrame,
+              result: Callable[[PipelineModel, DataFrame], DataFrame]) -> DataFrame:
+    """Fit a model to labelled accounts; keep the model, and its result for the same accounts."""
     scope = _scope(spark, folder)
-    return output_root(spark, "models", scope, name), output_root(spark, "scores", scope, name)
+    with scratch_table(labelled, name) as rows:
+        model = propensity.fit(rows)
+        model.write().overwrite().save(output_root(spark, "models", scope, name))
+        return write_table(result(model, rows.drop(propensity.LABEL)), output_root(spark, "scores", scope, name))
 
 
 def response_propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fit who-responds on base attributes, keep the model, and keep every account's score."""
-    base, calls = _t(spark, folder, "base", "call_record")
-    model_dir, table = _model_paths(spark, folder, "response_propensity")
-    model = propensity.fit_response_model(base, calls)
-    model.write().overwrite().save(model_dir)
-    return write_table(propensity.score(model, propensity.base_accounts(base)), table)
+    labelled = propensity.response_training_set(*_t(spark, folder, "base", "call_record"))
+    return _modelled(spark, folder, "response_propensity", labelled, propensity.score)
 
 
 def approval_propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fit approve-or-decline on base attributes of decided accounts; keep model and scores."""
-    base, decision = _t(spark, folder, "base", "decision")
-    model_dir, table = _model_paths(spark, folder, "approval_propensity")
-    model = propensity.fit_approval_model(base, decision)
-    model.write().overwrite().save(model_dir)
-    population = propensity.approval_training_set(base, decision).drop(propensity.LABEL)
-    return write_table(propensity.score(model, population), table)
+    labelled = propensity.approval_training_set(*_t(spark, folder, "base", "decision"))
+    return _modelled(spark, folder, "approval_propensity", labelled, propensity.score)
 
 
 def offer_response_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's modelled gain in response chance from a larger offer."""
-    base, calls = _t(spark, folder, "base", "call_record")
-    model_dir, table = _model_paths(spark, folder, "offer_response_uplift")
-    model = propensity.fit_response_model(base, calls)
-    model.write().overwrite().save(model_dir)
-    return write_table(propensity.offer_uplift(model, base), table)
+    labelled = propensity.response_training_set(*_t(spark, folder, "base", "call_record"))
+    return _modelled(spark, folder, "offer_response_uplift", labelled, propensity.offer_uplift)
 
 
 def segment_province_response_smoothing(spark: SparkSession, folder: str) -> DataFrame:

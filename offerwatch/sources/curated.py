@@ -12,20 +12,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerwatch.operators.quality import short_value
 from offerwatch.plans.writing import write_table
 from offerwatch.sources.schemas import SCHEMAS, TABLE_NAMES
-from offerwatch.sources.tables import conform, table_path
+from offerwatch.sources.tables import read_table
 
 
 def load_stats(name: str, df: DataFrame) -> DataFrame:
     """One row: rows, rows with a NULL key (first column) and rows beyond the first copy of
     each group of identical rows (NULLs equal).
 
-    Identical rows are found by grouping on every column; the partial aggregate folds copies
-    map-side before the shuffle.
+    Identical rows are found by grouping on every column, long texts by their digests; the partial
+    aggregate folds copies map-side before the shuffle.
     """
     key = df.columns[0]
-    groups = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    groups = df.groupBy(*[short_value(df, c).alias(c) for c in df.columns]).agg(F.count("*").alias("_n"))
     return groups.agg(
         F.lit(name).alias("table_name"),
         F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_read"),
@@ -39,11 +40,12 @@ def load_campaign_tables(spark: SparkSession, folder: str, curated_dir: str) ->
 
     Each feed goes to `<curated_dir>/<table>`, replacing the previous copy, so a rerun on the
     same input leaves the same tables. The load report goes to `<curated_dir>/_load_report`
-    after all five tables are written, and is returned.
+    after all five tables are written, and is returned. All feeds are checked before the first
+    copy is replaced.
     """
     reports = []
-    for name in TABLE_NAMES:
-        raw = conform(spark.read.parquet(table_path(folder, name)), SCHEMAS[name], name)
+    feeds = {name: read_table(spark, folder, name) for name in TABLE_NAMES}
+    for name, raw in feeds.items():
         written = write_table(raw, f"{curated_dir.rstrip('/')}/{name}")
         rows_written = written.count()
         reports.append(

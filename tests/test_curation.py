@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import duckdb
 import pytest
@@ -48,6 +49,7 @@ def test_load_fails_on_a_column_of_another_type(spark, data_root, scratch_dir):
         df.write.parquet(f"{folder}/{name}.parquet")
     with pytest.raises(SchemaMismatch, match="decision_date"):
         curated.load_campaign_tables(spark, folder, f"{scratch_dir}/curated")
+    assert not os.path.exists(f"{scratch_dir}/curated")  # no feed was replaced before all were checked
 
 
 def test_audit_run_manifest_and_rerun(spark, data_root, scratch_dir):

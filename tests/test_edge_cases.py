@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerwatch.operators import decisions, funnel, letters, limits, monitor, response
+from offerwatch.sources import load_tables
 from tests.fixtures import d, edge_tables
 
 
@@ -157,7 +158,9 @@ def test_campaign_monitor_composed_multiplies_rows(t):
     assert f[10] == Counter({(n, n, "0"): 8})
 
 
-def test_monitor_formulation_diff_matches_full_product(t):
+@pytest.mark.parametrize("sample", [None, "odd", "sf0.001"])
+def test_monitor_formulation_diff_matches_full_product(spark, t, data_root, sample):
+    t = load_tables(spark, str(data_root / sample)) if sample else t
     direct = monitor.campaign_monitor(t.base, t.decision, t.letter, t.change_record)
     composed = monitor.campaign_monitor_composed(t.base, t.decision, t.letter, t.change_record)
 
@@ -172,7 +175,7 @@ def test_monitor_formulation_diff_matches_full_product(t):
         }
 
     a, b = raised(direct), raised(composed)
-    expected = {k for k in a if a[k] != b[k]}
+    expected = {k for k in a if k is not None and a[k] != b[k]}
     got = monitor.monitor_formulation_diff(t.base, t.decision, t.letter, t.change_record).collect()
     assert {r.acct_num for r in got} == expected
     for r in got:

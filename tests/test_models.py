@@ -49,6 +49,12 @@ def test_response_propensity_holds_out_well(spark, folder):
     assert abs(mean_score - share) <= 0.03
 
 
+def test_model_says_when_the_solver_did_not_converge(spark, data_root):
+    tables = [read_table(spark, str(data_root / "sf0.001"), n) for n in ("base", "call_record")]
+    with pytest.raises(smoothing.NotConverged):
+        propensity.fit(propensity.response_training_set(*tables), propensity.propensity_pipeline(max_iter=2))
+
+
 def test_response_propensity_scores_cover_every_account(spark, folder):
     scores = jobs.response_propensity_scores(spark, folder)
     base = read_table(spark, folder, "base")
@@ -186,7 +192,7 @@ def test_offer_uplift_finds_a_planted_effect(spark):
     chance = 0.1 + 0.6 * (F.col("offer_amount").cast("double") - 500) / 3000
     lucky = F.pmod(F.xxhash64("acct_num", F.lit(5)), F.lit(1000)) / 1000.0
     calls = base.where(lucky < chance).select("acct_num")
-    found = propensity.offer_uplift(propensity.fit_response_model(base, calls), base)
+    found = propensity.offer_uplift(propensity.fit(propensity.response_training_set(base, calls)), base)
     inner = found.where(F.col("offer_amount").between(750, 2750))
     # 500 more raise the chance by a tenth.
     assert 0.06 < inner.agg(F.avg("uplift")).first()[0] < 0.14

@@ -216,6 +216,19 @@ def test_monitor_takes_late_rows_and_new_accounts(spark, growing, job):
     assert not diff(run(spark, growing).collect(), jobs.campaign_monitor(spark, growing).collect())
 
 
+def test_letter_exceptions_are_withdrawn_when_the_letter_comes(spark, growing):
+    """Letters arrive after their decisions, in a second run."""
+    source = f"{growing}/letter.parquet/part-001.parquet"
+    held = pq.read_table(source)
+    pq.write_table(held.slice(0, 0), source)
+    before = jobs.stream_letter_exceptions(spark, growing).collect()
+    assert not diff(before, jobs.letter_exceptions_by_day(spark, growing).collect())
+    pq.write_table(held, f"{growing}/letter.parquet/part-late.parquet")
+    after = jobs.stream_letter_exceptions(spark, growing).collect()
+    assert not diff(after, jobs.letter_exceptions_by_day(spark, growing).collect())
+    assert len({r["acct_num"] for r in after if r["reason"] == "missing"}) < len({r["acct_num"] for r in before if r["reason"] == "missing"})
+
+
 def test_monitor_of_empty_feeds_is_empty(spark, data_root, scratch_dir):
     for name in ("base", "decision", "letter", "change_record"):
         table = pq.read_table(f"{data_root}/sf0.001/{name}.parquet").slice(0, 0)
