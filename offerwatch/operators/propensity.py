@@ -75,7 +75,7 @@ def propensity_pipeline(bands: int = 8, reg: float = 1e-4, max_iter: int = 200)
 
     Numeric columns enter both as values and as quantile bands (`bands` each), so the model can
     follow a response that rises and then falls with the offer size. Each solver iteration is
-    one pass over the data; the solver stops once the loss changes by less than a part in 10^6.
+    one pass over the data; the solver stops once the loss changes by less than a part in 10^5.
     """
     # Multi-column stages: all categories are indexed in one pass, all bands cut in another.
     indexer = StringIndexer(inputCols=list(_CATEGORICAL), outputCols=[f"{c}_ix" for c in _CATEGORICAL],
@@ -85,7 +85,7 @@ def propensity_pipeline(bands: int = 8, reg: float = 1e-4, max_iter: int = 200)
     coded = [f"{c}_ix" for c in _CATEGORICAL] + [f"{c}_band" for c in _BANDED]
     encoder = OneHotEncoder(inputCols=coded, outputCols=[f"{c}_vec" for c in coded], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*_NUMERIC, *[f"{c}_vec" for c in coded]], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=reg, maxIter=max_iter, tol=1e-6)
+    model = LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=reg, maxIter=max_iter, tol=1e-5)
     return Pipeline(stages=[SQLTransformer(statement=_DERIVE), indexer, bander, encoder, assembler, model])
 
 
