@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerwatch.operators.keys import KEY
-from offerwatch.streaming.feeds import run_to_end
+from offerwatch.streaming.feeds import run_to_end, state_on_disk
 
 HOURLY_SCHEMA = "hour_start timestamp_ntz, hour_end timestamp_ntz, calls bigint"
 HOURLY_COLUMNS = ("hour_start", "hour_end", "calls")
@@ -42,19 +42,20 @@ def daily_responders_stream(calls: DataFrame, table_path: str, checkpoint: str)
 
     Each (day, caller) pair is kept once in the deduplication state, then pairs are counted per
     day, so a caller repeated across micro-batches counts once per day and late rows still count
-    for their own day. The state holds the distinct pairs seen; on a cluster it belongs in the
-    RocksDB state store (`spark.sql.streaming.stateStore.providerClass`).
+    for their own day. The state holds the distinct pairs seen, in RocksDB, so that it may outgrow
+    the executors' memory.
     """
     pairs = calls.select("call_date", KEY).dropDuplicates(["call_date", KEY])
     counts = pairs.groupBy("call_date").agg(F.count(KEY).alias("number_calls"))
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(table_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
+    with state_on_disk(calls.sparkSession):
+        query = (
+            counts.writeStream.outputMode("complete")
+            .foreachBatch(_replace_table(table_path))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_to_end(query)
 
 
 def hourly_calls_watermarked(calls: DataFrame, table_path: str, checkpoint: str,

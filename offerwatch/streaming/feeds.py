@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +15,8 @@ from offerwatch.sources.schemas import SCHEMAS
 ANY_AGE = "36500d"
 #: Feed bytes per micro-batch, so that the number of batches follows the data and not its files.
 BATCH_BYTES = 64 << 30
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_feed(spark: SparkSession, folder: str, name: str, file_filter: str | None = None,
@@ -32,6 +37,17 @@ def stream_feed(spark: SparkSession, folder: str, name: str, file_filter: str |
     return reader.parquet(folder)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB; the session's own choice returns after it."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a query started with an available-now trigger, re-raising its failure."""
     query.awaitTermination()
