@@ -23,32 +23,52 @@ from offerwatch.llm.common import read
 
 ship_with_tasks(__name__)
 
-#: Notices by which authors state the licence of a text or program.
+#: Notices by which authors state the licence of a text or program. Words in brackets tell the licence from others.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Apache-2.0": ["Licensed under the [Apache License, Version 2.0]."],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "[Redistribution] and use in [source] and [binary] forms, with or without modification, are permitted "
         "provided that the following conditions are met"
     ],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "CC-BY-4.0": ["This work is licensed under a [Creative Commons Attribution 4.0] International License."],
+    "CC-BY-NC-4.0": ["Licensed under [CC BY-NC 4.0]."],
+    "GPL-3.0": ["This work is licensed under the [GNU General Public License, version 3]."],
     "MIT": [
-        "Released under the MIT License.",
+        "Released under the [MIT License].",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files, to deal in the Software without restriction",
+        "[associated] documentation files, to [deal] in the Software without [restriction]",
     ],
 }
 #: Share of a notice's words that must be found, and of the words between the first and the last of them.
 COVERAGE = 0.8
 
 WORD = re.compile(r"\w+(?:\.\w+)*")
+VERSION = re.compile(r"v?\.?(\d+(?:\.\d+)*?)(?:\.0)*")
 
 
 def words_of(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+def plain(word: str) -> str:
+    """`word`, or if it is a version its number without a leading v and final zeros."""
+    version = VERSION.fullmatch(word) if word[-1].isdigit() else None
+    return version[1] if version else word
+
+
+def marked(notice: str) -> tuple[list[str], list[int], list[int]]:
+    """Words of `notice`, the positions of those in brackets (of all if none are), and of those around them.
+
+    The word "version" is often left out, so it is in neither list.
+    """
+    words, chosen, around = [], [], []
+    for k, part in enumerate(re.split(r"[\[\]]", notice)):
+        found = [plain(w) for w in words_of(part)]
+        (chosen if k % 2 else around).extend(i for i, w in enumerate(found, len(words)) if w not in ("version", "v"))
+        words += found
+    return (words, chosen, around) if chosen else (words, around, [])
+
+
 def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     """Pairs of positions of equal words, rising in both lists."""
     found, gaps = [], [(0, len(text), 0, len(notice))]
@@ -92,21 +112,32 @@ def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 class Scanner:
     """Notices with the words that lead to them.
 
-    A stretch that covers enough of a notice leaves out a fifth of its words at most, so it holds
-    one of any larger choice of them. The longest words are the rarest in ordinary text.
+    A notice is found where enough of its words are: all that tell its licence from others, with no
+    such word of another licence between them, and half of those around them, as a name alone states
+    nothing. Of the telling words the one in the fewest notices leads to it.
     """
 
     def __init__(self, notices: dict[str, list[str]], coverage: float = COVERAGE):
         self.coverage = coverage
-        self.notices = [(name, words_of(text)) for name, texts in sorted(notices.items()) for text in texts]
-        self.leads: dict[str, set[int]] = {}
-        for k, (_, notice) in enumerate(self.notices):
-            missing, chosen = int((1 - coverage) * len(notice) + 1e-9), 0
-            for word in sorted(set(notice), key=lambda w: (-len(w), w)):
-                self.leads.setdefault(word, set()).add(k)
-                chosen += notice.count(word)
-                if chosen > missing:
-                    break
+        self.notices = [(name, *marked(text)) for name, texts in sorted(notices.items()) for text in texts]
+        self.leads: dict[str, list[int]] = {}
+        self.own: dict[str, set[str]] = {}
+        often = Counter(w for _, words, *_ in self.notices for w in set(words))
+        for k, (name, words, needed, _) in enumerate(self.notices):
+            self.own.setdefault(name, set()).update(words[j] for j in needed)
+            lead = min(needed, key=lambda j: (words[j][0].isdigit(), often[words[j]], j))
+            self.leads.setdefault(words[lead], []).append(k)
+        self.telling = set().union(*self.own.values())
+
+    def _states(self, k: int, words: list[str], pairs: list[tuple[int, int]]) -> bool:
+        """Whether `words`, aligned with notice `k` by `pairs`, name its licence and no other."""
+        name, _, needed, around = self.notices[k]
+        at = {j: i for i, j in pairs}
+        if not all(j in at for j in needed) or 2 * sum(j in at for j in around) < len(around):
+            return False
+        used = set(at.values())
+        between = {words[i] for i in range(at[needed[0]], at[needed[-1]]) if i not in used} - self.own[name]
+        return not any(w in self.telling or w[0].isdigit() for w in between)
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """Licence, coverage, first word and end of each notice in `text`; of overlapping ones the longest match."""
@@ -114,12 +145,15 @@ class Scanner:
         for i, word in enumerate(words):
             for k in self.leads.get(word, ()):
                 near.setdefault(k, []).append(i)
+        if near:
+            words = [plain(w) for w in words]
         found = []
         for k, places in near.items():
-            name, notice = self.notices[k]
+            name, notice, needed, _ = self.notices[k]
+            names = {notice[j] for j in needed}
             reach, done = int(len(notice) / self.coverage) + 1, -1
             for i in places:
-                if i < done:
+                if i < done or not names.issubset(words[max(0, i - reach + 1) : i + reach]):
                     continue
                 best = None
                 # The notice may start anywhere up to `reach` words before its leading word.
@@ -129,14 +163,16 @@ class Scanner:
                     pairs = align(words[start : start + reach], notice)
                     first, end = (start + pairs[0][0], start + pairs[-1][0] + 1) if pairs else (start, start + 1)
                     covered = len(pairs) / len(notice)
-                    if covered >= self.coverage and len(pairs) >= self.coverage * (end - first):
+                    if covered < self.coverage or len(pairs) < self.coverage * (end - first):
+                        continue
+                    if self._states(k, words[start : start + reach], pairs):
                         best = max(best or (0,), (covered, first - end, -first))
                 if best:
                     first = -best[2]
                     done = first - best[1]
-                    found.append((best[0] * len(notice), name, best[0], first, done))
+                    found.append((round(best[0] * len(notice)), name, best[0], first, done))
         kept = []
-        for _, name, covered, first, end in sorted(found, key=lambda x: (-x[0], x[3], x[1])):
+        for _, name, covered, first, end in sorted(found, key=lambda x: (-x[0], -x[2], x[3], x[1])):
             if all(end <= a or first >= b for _, _, a, b in kept):
                 kept.append((name, covered, first, end))
         return sorted(kept, key=lambda x: x[2])

@@ -241,6 +241,16 @@ def test_alignment_finds_notices(docs, spark):
     assert licenses.scan_licenses(docs).count() == 0
 
 
+@pytest.mark.parametrize("text", [
+    "Licensed under CC BY 4.0.",
+    "Released under the BSD License.",
+    "This work is licensed under the GNU General Public License, version 2.",
+])
+def test_a_notice_is_not_taken_for_that_of_another_licence(text):
+    found = {name for name, *_ in licenses.Scanner(licenses.NOTICES).scan(text)}
+    assert not found & {"CC-BY-NC-4.0", "MIT", "GPL-3.0"}
+
+
 def test_alignment_rises_and_reaches_the_longest_for_unique_words():
     draw = random.Random(2)
     for _ in range(200):
