@@ -23,22 +23,134 @@ from offerwatch.llm.common import read
 
 ship_with_tasks(__name__)
 
-#: Notices by which authors state the licence of a text or program. Words in brackets tell the licence from others.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the [Apache License, Version 2.0]."],
+#: Names of licences in notices. Those of Creative Commons are added below.
+NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPL v3", "AGPLv3"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "BSD": ["BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSL-1.0": ["Boost] Software [License, Version 1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License v. 2.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2", "GPL v2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3", "GPL v3", "GPLv3"],
+    "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPL v2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL v3", "LGPLv3"],
+    "MIT": ["MIT License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+    "Zlib": ["zlib License"],
+}
+CREATIVE_COMMONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+for _parts in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    _long = "-".join(CREATIVE_COMMONS[x] for x in _parts.split("-"))
+    for _version in ("3.0", "4.0"):
+        _kind = "Unported" if _version == "3.0" else "International"
+        NAMES[f"CC-{_parts}-{_version}"] = [f"Creative Commons {_long} {_version}] {_kind} [License", f"CC {_parts} {_version}"]
+
+#: Sentences around a licence's name.
+STATEMENTS = [
+    "This work is licensed under the [{}].",
+    "Licensed under the [{}].",
+    "Licensed under [{}].",
+    "Released under the [{}].",
+    "Released under [{}].",
+    "Distributed under the terms of the [{}].",
+]
+
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU {} License] as "
+    "published by the Free Software Foundation, either version [{}] of the License, or (at your option) any later version."
+)
+_GNU_TERMS = "under the terms of the [GNU {} License] as published by the Free Software Foundation, either version [{}]"
+_GNU_ONLY = "under the terms of the [GNU {} License] version [{}] as published by the Free Software Foundation"
+_GNU_TITLE = "[GNU {} License Version {}], {} Copyright (C) Free Software Foundation, Inc."
+_GNU = {
+    "AGPL-3.0": ("Affero General Public", "3", "19 November 2007"),
+    "GPL-2.0": ("General Public", "2", "June 1991"),
+    "GPL-3.0": ("General Public", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public", "3", "29 June 2007"),
+}
+_BSD_START = (
+    "[Redistribution] and use in [source] and [binary] forms, with or without modification, are permitted provided that the "
+    "following conditions are met"
+)
+_BSD_CLAUSES = (
+    f"{_BSD_START}: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the [distribution]."
+)
+
+#: Headers that licences ask for, and their own texts: whole ones if short, else how they begin.
+TEXTS = {
+    "Apache-2.0": [
+        "Licensed under the [Apache License, Version 2.0] (the \"License\"); you may not use this file except in compliance "
+        "with the License. You may obtain a copy of the License at",
+        "[Apache License Version 2.0], January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+        "REPRODUCTION, AND DISTRIBUTION",
+    ],
+    "BSD": [_BSD_START],
+    "BSD-2-Clause": [f"{_BSD_CLAUSES} THIS SOFTWARE IS [PROVIDED] BY THE COPYRIGHT [HOLDERS] AND CONTRIBUTORS \"AS IS\""],
     "BSD-3-Clause": [
-        "[Redistribution] and use in [source] and [binary] forms, with or without modification, are permitted "
-        "provided that the following conditions are met"
+        f"{_BSD_CLAUSES} [Neither] the [name] of the copyright holder nor the names of its contributors may be used to [endorse] "
+        "or promote products derived from this software without specific prior written permission."
+    ],
+    "BSL-1.0": [
+        "Permission is hereby granted, free of charge, to any person or [organization] obtaining a copy of the software and "
+        "[accompanying] documentation covered by this license to use, reproduce, display, distribute, execute, and transmit "
+        "the Software",
+        "Distributed under the [Boost] Software [License, Version 1.0]. See accompanying file",
+    ],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has [waived] all [copyright] and related or neighboring rights to this work",
+        "[CC0 1.0 Universal]",
+        "Creative Commons Legal Code [CC0 1.0 Universal]",
+        "Released under [CC0 1.0]",
+        "Licensed under [CC0]",
+        "Dedicated to the public domain under [CC0]",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the [Eclipse Public License 2.0] "
+        "which is available at"
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or [distribute] this software for any purpose with or [without fee] is hereby "
+        "[granted], provided that the above copyright notice and this permission notice appear in all copies."
     ],
-    "CC-BY-4.0": ["This work is licensed under a [Creative Commons Attribution 4.0] International License."],
-    "CC-BY-NC-4.0": ["Licensed under [CC BY-NC 4.0]."],
-    "GPL-3.0": ["This work is licensed under the [GNU General Public License, version 3]."],
     "MIT": [
-        "Released under the [MIT License].",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "[associated] documentation files, to [deal] in the Software without [restriction]",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and [associated] "
+        "documentation files, to [deal] in the Software without [restriction]",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and [associated] "
+        "documentation files (the \"Software\"), to [deal] in the Software without [restriction], including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at",
+        "[Mozilla Public License Version 2.0] 1. Definitions",
+    ],
+    "Unlicense": ["This is free and [unencumbered] software released into the [public domain]."],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software. Permission is granted to anyone to use this software "
+        "for any purpose, including [commercial] applications, and to [alter] it and [redistribute] it freely"
     ],
 }
+
+#: Notices that state the licence of a text or program. Words in brackets tell the licence from others.
+NOTICES = {
+    name: [
+        *[statement.format(x) for x in NAMES.get(name, []) for statement in STATEMENTS],
+        *([] if name in ("BSD", "Unlicense") else [f"SPDX-License-Identifier: [{name}]"]),
+        *([x.format(*_GNU[name]) for x in (_GNU_HEADER, _GNU_TERMS, _GNU_ONLY, _GNU_TITLE)] if name in _GNU else []),
+        *TEXTS.get(name, []),
+    ]
+    for name in sorted({*NAMES, *TEXTS})
+}
 #: Share of a notice's words that must be found, and of the words between the first and the last of them.
 COVERAGE = 0.8
 

@@ -245,12 +245,43 @@ def test_alignment_finds_notices(docs, spark):
     "Licensed under CC BY 4.0.",
     "Released under the BSD License.",
     "This work is licensed under the GNU General Public License, version 2.",
+    "This work is licensed under the GNU Lesser General Public License, version 3.",
 ])
 def test_a_notice_is_not_taken_for_that_of_another_licence(text):
     found = {name for name, *_ in licenses.Scanner(licenses.NOTICES).scan(text)}
     assert not found & {"CC-BY-NC-4.0", "MIT", "GPL-3.0"}
 
 
+@pytest.mark.parametrize("text,expected", [
+    ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+    ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+    ("Released under the BSD License.", ["BSD"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License (GPL) v3.0.", ["GPL-3.0"]),
+    ("This work is licensed under the GNU General Public License, version 4.", []),
+    ("It refers to the GNU Lesser General Public License, version 2.1, in passing.", []),
+])
+def test_a_notice_names_its_own_licence(text, expected):
+    assert [found[0] for found in licenses.Scanner(licenses.NOTICES).scan(f"{prose(3, 30)} {text} {prose(4, 30)}")] == expected
+
+
+GNU = "redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License"
+
+
+@pytest.mark.parametrize("text,expected", [
+    (GNU.format("General Public", 3), "GPL-3.0"),
+    (GNU.format("Lesser General Public", 2.1), "LGPL-2.1"),
+    (GNU.format("Affero General Public", 3), "AGPL-3.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.\nIf a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", "MPL-2.0"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("Creative Commons Legal Code\n\nCC0 1.0 Universal", "CC0-1.0"),
+    ("SPDX-License-Identifier: LGPL-3.0-or-later", "LGPL-3.0"),
+])
+def test_usual_headers_are_known(text, expected):
+    assert [found[0] for found in licenses.Scanner(licenses.NOTICES).scan(f"{prose(3, 30)} {text} {prose(4, 30)}")] == [expected]
+
+
 def test_alignment_rises_and_reaches_the_longest_for_unique_words():
     draw = random.Random(2)
     for _ in range(200):
