@@ -77,18 +77,26 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = SEED, key: str = "doc_id"
     """`docs` as one column ``row``, each repeated by its draw, with ``copy`` from 1, in random order.
 
     `rates` holds source and rate; a null source is a source like others, and one without a rate
-    keeps rate 1. Rows with the same key and source share a draw, null keys included.
+    keeps rate 1. Each row has a draw of its own: it depends on all the row's values, and for fully
+    equal rows also on where they lie, which a rerun over the same files repeats.
     """
+    # Maps have no hash.
+    own = F.xxhash64(F.lit(seed), F.col(key), *[F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind])
+    equal = cut_lineage(docs.select(own.alias("equal")).groupBy("equal").count().filter("count > 1").select("equal"))
+    several = equal.count()
     rates = cut_lineage(rates.select(F.col("source").alias("rated"), "rate"))
     if rates.count() <= MOST_SENT:  # else the documents meet them in a shuffle
         rates = F.broadcast(rates)
-    docs = docs.select(F.struct("*").alias("row"), F.col(source).alias("from"), F.col(key).alias("key"))
+    docs = docs.select(F.struct("*").alias("row"), F.col(source).alias("from"), own.alias("own"))
+    if several:
+        docs = docs.withColumn("at", F.monotonically_increasing_id())
+        docs = docs.join(F.broadcast(equal) if several <= MOST_SENT else equal, F.col("own") == F.col("equal"), "left")
+        docs = docs.withColumn("own", F.when(F.col("equal").isNotNull(), F.xxhash64("own", "at")).otherwise(F.col("own")))
     docs = docs.join(rates, F.col("from").eqNullSafe(F.col("rated")), "left")
-    named = (F.lit(seed), F.coalesce(F.col("key").cast("string"), F.lit("")), F.coalesce("from", F.lit("")))
-    count = poisson_count(F.coalesce("rate", F.lit(1.0)), *named)
+    count = poisson_count(F.coalesce("rate", F.lit(1.0)), F.lit(seed), F.col("own"))
     docs = docs.withColumn("count", count).filter("count > 0")
-    docs = docs.select("row", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"), *["key", "from"])
-    place = F.xxhash64(F.lit(~seed), F.coalesce(F.col("key").cast("string"), F.lit("")), F.coalesce("from", F.lit("")), "copy")
+    docs = docs.select("row", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"), "own")
+    place = F.xxhash64(F.lit(~seed), "own", "copy")
     return (
         docs.select("row", "copy", place.alias("place"))
         .repartition("place")

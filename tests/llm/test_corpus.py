@@ -173,6 +173,19 @@ def test_mixing_reaches_the_weights_and_repeats_itself(spark):
     assert mixed.orderBy("row.doc_id", "copy").collect() == mixing.mix(docs.repartition(5), rates).orderBy("row.doc_id", "copy").collect()
 
 
+def test_rows_that_share_a_key_are_drawn_apart(spark):
+    """A third of the rows each: no key, one key for different texts, and fully equal rows."""
+    key, text = F.when(F.col("id") % 3 > 0, F.col("id") % 3), F.when(F.col("id") % 3 < 2, F.col("id").cast("string"))
+    docs = spark.range(6000).select(key.alias("doc_id"), text.alias("text"), F.lit("web").alias("source"))
+    rates = spark.createDataFrame([("web", 0.5)], "source string, rate double")
+    mixed = mixing.mix(docs, rates)
+    counts = {r["doc_id"]: r["count"] for r in mixed.groupBy("row.doc_id").count().collect()}
+    assert set(counts) == {None, 1, 2} and all(abs(n - 1000) < 150 for n in counts.values())
+    assert Counter(mixed.collect()) == Counter(mixing.mix(docs, rates).collect())
+    runs = "".join(str(r["row"]["doc_id"] == 2)[0] for r in mixed.collect()).split("F")
+    assert max(map(len, runs)) < 50
+
+
 @pytest.mark.parametrize("mean", [0.0, 0.7, 5.0, 150.0])
 def test_draws_are_poisson(spark, mean):
     draws = spark.range(20_000).select(mixing.poisson_count(F.lit(mean), F.col("id")).alias("n"))
