@@ -13,6 +13,7 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -178,6 +179,14 @@ def near_links(codes: DataFrame, radius: int = RADIUS) -> DataFrame:
     return keyed.repartition("at").sortWithinPartitions("at").mapInArrow(compared, "a long, b long")
 
 
+def _rooted(stored: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint of `stored` with its smallest key, ``first``, and the ``root`` of its group."""
+    codes = cut_lineage(stored.groupBy("fingerprint").agg(F.min("key").alias("first")))
+    roots = components(near_links(codes, radius), "a", "b")
+    rooted = codes.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    return rooted.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -188,29 +197,38 @@ def near_duplicates(
     one output row. Null keys are never the smallest; a group of nothing else has a null one.
     """
     stored = cut_lineage(fingerprints(docs, shingle, key, text))
-    codes = cut_lineage(stored.groupBy("fingerprint").agg(F.min("key").alias("first")))
-    roots = components(near_links(codes, radius), "a", "b")
-    rooted = codes.join(roots, F.col("fingerprint") == F.col("node"), "left")
-    rooted = rooted.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = _rooted(stored, radius)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return stored.join(named, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
-def first_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, key: str = "doc_id") -> DataFrame:
-    """`docs` with one document of each group of near duplicates: the one with the smallest key.
+def first_of_each(
+    docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """`docs` with one row of each group of near duplicates: one with the group's smallest key.
 
-    If several rows have that key, one of them stays. Rows without a key can't be told apart by
-    one, so they stay.
+    A group is known by that key and a fingerprint, so groups that share a key keep a row each. A
+    group without keys keeps one row as well.
     """
-    groups = near_duplicates(docs, shingle, radius, key)
-    kept = groups.filter(F.col(key) == F.col("component_id")).groupBy(key).agg(F.count("*").alias("rows"))
-    kept = cut_lineage(kept)
-    once = docs.join(kept.filter("rows = 1").select(key), key, "left_semi").unionByName(docs.filter(F.col(key).isNull()))
-    again = kept.filter("rows > 1").select(key)
+    stored = cut_lineage(fingerprints(docs, shingle, key, text))
+    least = F.min(F.struct(F.col("first").isNull().alias("unnamed"), F.col("first").alias("key"), "fingerprint"))
+    chosen = _rooted(stored, radius).groupBy("root").agg(least.alias("least")).select("least.key", "least.fingerprint")
+    rows = stored.filter("key is not null").groupBy("key").agg(F.count("*").alias("rows"))
+    chosen = cut_lineage(chosen.join(rows, "key", "left"))
+    once = docs.join(chosen.filter("rows = 1").select(F.col("key").alias(key)), key, "left_semi")
+    again = chosen.filter("rows > 1 or key is null").select(F.col("key").alias("chosen"), F.col("fingerprint").alias("code"))
     if again.isEmpty():
         return once
-    return once.unionByName(docs.join(again, key, "left_semi").dropDuplicates([key]))
+
+    @F.pandas_udf(T.LongType())
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([simhash(x or b"", shingle) for x in texts], np.uint64).view(np.int64))
+
+    # Keys don't tell these rows apart, so their fingerprints are worked out beside them.
+    rows = docs.withColumn("_code", fingerprint(F.col(text).cast("binary")))
+    same = (F.col("_code") == F.col("code")) & F.col(key).eqNullSafe(F.col("chosen"))
+    return once.unionByName(rows.join(again, same, "left_semi").dropDuplicates(["_code"]).drop("_code"))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

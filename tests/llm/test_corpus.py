@@ -124,6 +124,12 @@ def test_fingerprints_and_groups(docs, spark):
     assert sorted(i for i in ids if i is not None) == sorted({r["component_id"] for r in rows if r["doc_id"] is not None})
 
 
+def test_one_row_of_each_group_stays_whatever_the_keys(spark):
+    rows = [(1, prose(1, 60)), (1, prose(2, 60)), (2, prose(2, 60)), (None, prose(3, 60)), (None, prose(3, 60)), (None, prose(1, 60)), (3, prose(4, 60))]
+    kept = near_duplicates.first_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[3], rows[6]], key=str)
+
+
 @pytest.mark.parametrize("radius,largest", [(3, 1 << 15), (3, 16), (5, 1 << 15)])
 def test_links_connect_what_all_pairs_connect(spark, monkeypatch, radius, largest):
     monkeypatch.setattr(near_duplicates, "LARGEST_GROUP", largest)
