@@ -3,8 +3,7 @@
 The network sees two words on either side and gives a probability to every word class. Frequent
 words are classes of their own; the others share classes, in which each has its own share of the
 corpus. A document's score is the sum of the log-probabilities of all its words (a
-pseudo-likelihood). Word counts come from all documents, and every document trains the network:
-each task trains a copy on its own rows, and the copies are averaged up a tree.
+pseudo-likelihood). Word counts come from all documents, and every word trains the network: each task trains a copy on its own rows, and the copies are averaged up a tree.
 """
 
 from __future__ import annotations
@@ -34,8 +33,7 @@ HIDDEN = 24
 #: Words seen on either side.
 SIDE = 2
 PLACES = [p for p in range(-SIDE, SIDE + 1) if p]
-#: Every document trains the network on one in so many of its words, hidden from the input.
-MASKED = 24
+#: Passes over all documents. In each, every word is predicted once.
 ROUNDS = 2
 LEARNING_RATE = 0.1
 BATCH = 1024
@@ -125,12 +123,9 @@ class Network:
         wrong[np.arange(n), words] -= 1
         wrong /= n
         inner = (wrong @ self.out.T) * (1 - hidden**2)
-        places = []
-        for seen in around:
-            which = np.zeros((CLASSES + 1, n), np.float32)
-            which[seen, np.arange(n)] = 1
-            places.append((which @ inner).ravel())
-        slope = np.concatenate([*places, inner.sum(axis=0), (hidden.T @ wrong).ravel(), wrong.sum(axis=0)])
+        cells, flat, size = np.arange(HIDDEN), inner.ravel(), (CLASSES + 1) * HIDDEN
+        places = [np.bincount((seen[:, None] * HIDDEN + cells).ravel(), flat, size) for seen in around]
+        slope = np.concatenate([*places, inner.sum(axis=0), (hidden.T @ wrong).ravel(), wrong.sum(axis=0)], dtype=np.float32)
         squares += slope * slope
         self.weights -= LEARNING_RATE * slope / (np.sqrt(squares) + 1e-6)
 
@@ -159,7 +154,7 @@ def trained(docs: DataFrame, classes: np.ndarray, text: str = "text") -> Network
             squares = np.full(len(own.weights), 1e-6, np.float32)
             for batch in batches:
                 row, at = _in_a_row(buckets_of(batch.column(0)), classes)
-                at = np.random.default_rng(turn).permutation(at[turn::MASKED])
+                at = np.random.default_rng(turn).permutation(at)
                 for k in range(0, len(at), BATCH):
                     some = at[k : k + BATCH]
                     own.learn(np.stack([row[some + p] for p in PLACES]), row[some], squares)

@@ -350,6 +350,21 @@ def test_the_network_learns_what_stands_around_a_word(spark):
     assert (found[900]["n_words"], found[900]["log_likelihood"], found[901]["mean_log_likelihood"]) == (0, 0.0, None)
 
 
+def test_every_word_is_predicted_in_each_round(spark, monkeypatch):
+    """A copy's share is the number of words it was trained on, also for texts of one word."""
+    texts = [("one",), ("two words",), (None,), (prose(5, 100),)]
+    seen = spark.sparkContext.accumulator(0)
+
+    class Counted(language_model.Network):
+        def learn(self, around, words, squares):
+            seen.add(len(words))
+
+    monkeypatch.setattr(language_model, "Network", Counted)
+    docs = spark.createDataFrame(texts, "text string")
+    language_model.trained(docs, language_model.word_classes(language_model.word_counts(docs))[0])
+    assert seen.value == language_model.ROUNDS * 103
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert packing.pack(none, packing.vocabulary()).count() == 0
