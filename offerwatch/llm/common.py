@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerwatch.config import checkpoint_root
+from offerwatch.config import checkpoint_root, fresh_checkpoint_dir
 from offerwatch.functions import ship_with_tasks
 from offerwatch.sources.tables import table_path
 
@@ -53,3 +53,13 @@ def per_worker(key: str, build: Callable[[], object]) -> object:
     if not hasattr(kept, key):
         setattr(kept, key, build())
     return getattr(kept, key)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written as a compressed table in the session's shared checkpoint folder, and read again.
+
+    Later steps read only the columns they use, and restart from there if executors are lost.
+    """
+    path = fresh_checkpoint_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
