@@ -14,12 +14,14 @@ all its rows replaced, and untouched buckets are never read or rewritten.
 
 Every step is an idempotent overwrite keyed by the batch id, and the record of the batch is
 written last: a batch applied twice changes nothing, and after a stop the next run redoes the
-half-applied one. Stored feeds are taken file by file, so a row counts as new because its file is
+half-applied one. Until its record is there, a batch's rows are read by no other batch, so they
+count once even if more files have come and the next run takes them all together. Stored feeds are taken file by file, so a row counts as new because its file is
 new, whatever date it bears.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Sequence
@@ -29,13 +31,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerwatch.operators.keys import KEY
-from offerwatch.operators.letters import judged_letters
+from offerwatch.operators.letters import judged_letters, wrong_language_letters
 from offerwatch.operators.monitor import campaign_monitor
+from offerwatch.operators.overdue import ACCOUNT, latest_day, overdue, served_decisions
 from offerwatch.sources.schemas import KEY_COLUMNS, SCHEMAS
 from offerwatch.sources.tables import table_path
 
 FEEDS = ("base", "decision", "letter", "change_record")
 BUCKET = "bucket"
+#: What is kept of an applied batch.
+RECORD = "file string, last_day date"
 _BUCKET_FIELD = T.StructField(BUCKET, T.IntegerType())
 _BATCH_FIELD = T.StructField("batch", T.StringType())
 _FEED_FIELD = T.StructField("feed", T.StringType())
@@ -74,12 +79,12 @@ def untag(tagged: DataFrame, feed: str) -> DataFrame:
 class MonitorStore:
     """The monitor table and everything needed to update it, under one folder.
 
-    `buckets` fixes how finely the accounts are split. When not given, the first batch with base
-    rows sets it to one bucket per `accounts_per_bucket` of them, and at least `min_buckets`.
+    `buckets` fixes how finely the accounts are split. When not given, the first batch sets it to
+    one bucket per `rows_per_bucket` of its largest feed, and at least `min_buckets`.
     """
 
     min_buckets = 8
-    accounts_per_bucket = 50_000
+    rows_per_bucket = 50_000
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
@@ -95,8 +100,10 @@ class MonitorStore:
     def _path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _bucket(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets or self.min_buckets)).cast("int")
+    def _bucket(self, key: str, *others: str) -> Column:
+        """The bucket of an account. Rows without one meet no others, so `others` spread them."""
+        place = F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(key, *others))
+        return F.pmod(place, F.lit(self.buckets or self.min_buckets)).cast("int")
 
     def _read(self, path: str, schema: T.StructType, *partitions: T.StructField) -> DataFrame:
         """Read a store table with its known schema; an empty or missing table reads as empty."""
@@ -132,13 +139,13 @@ class MonitorStore:
         """Apply the population as the first batch, unless the store has it already."""
         self.apply_batch("base", {"base": base})
 
-    def _settle(self, base: DataFrame | None) -> None:
+    def _settle(self, feeds: dict[str, DataFrame]) -> None:
         """Fix the number of buckets before the first batch."""
         if self._stored_buckets() is not None:
             return
         if self.buckets is None:
-            rows = base.count() if base is not None else 0
-            self.buckets = max(self.min_buckets, -(-rows // self.accounts_per_bucket))
+            rows = max((rows.count() for rows in feeds.values()), default=0)
+            self.buckets = max(self.min_buckets, -(-rows // self.rows_per_bucket))
         self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(
             self._path("ready")
         )
@@ -161,28 +168,31 @@ class MonitorStore:
 
     def table(self) -> DataFrame:
         """The monitor as it stands, in the columns of `campaign_monitor`."""
-        empty = self._monitor_for([])
+        empty = self._monitor_for([], [])
         top = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path("monitor"))
         if not top.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(top):
             return empty.drop(BUCKET)
         return self.spark.read.schema(empty.schema).parquet(self._path("monitor")).drop(BUCKET)
 
-    def applied_files(self) -> set[str]:
-        """Feed files whose rows the store has, each with its size and time of change."""
+    def _records(self) -> DataFrame:
+        """The records of all applied batches: a row per file, or one without a file."""
         done = [self._path("applied", f"batch={b}") for b in self.applied_batches()]
         if not done:
-            return set()
-        return {r["file"] for r in self.spark.read.schema("file string").parquet(*done).collect()}
+            return self.spark.createDataFrame([], RECORD)
+        return self.spark.read.schema(RECORD).parquet(*done)
+
+    def applied_files(self) -> DataFrame:
+        """Feed files whose rows the store has, each with its size and time of change, as ``file``."""
+        return self._records().select("file").where(F.col("file").isNotNull())
 
     def apply_files(self, files: dict[str, dict[str, str]]) -> bool:
         """Apply the feed files (`feed_files` by feed) that the store doesn't have yet, as one batch."""
-        known = self.applied_files()
-        new = {name: {p: f for p, f in own.items() if f not in known} for name, own in files.items()}
-        taken = sorted(f for own in new.values() for f in own.values())
+        taken = {r["file"] for r in _listed(self.spark, files).join(self.applied_files(), "file", "left_anti").collect()}
         if not taken:
             return False
+        new = {name: [p for p, f in own.items() if f in taken] for name, own in files.items()}
         rows = {n: self.spark.read.schema(SCHEMAS[n]).parquet(*own) for n, own in new.items() if own}
-        return self.apply_batch(f"f{hashlib.sha256(repr(taken).encode()).hexdigest()[:24]}", rows, taken)
+        return self.apply_batch(f"f{hashlib.sha256(repr(sorted(taken)).encode()).hexdigest()[:24]}", rows, sorted(taken))
 
     # -- applying batches -----------------------------------------------------------------
 
@@ -191,16 +201,18 @@ class MonitorStore:
 
         Returns False when the batch was applied before, True otherwise.
         """
-        if batch_id in self.applied_batches():
+        applied = self.applied_batches()
+        if batch_id in applied:
             return False
-        self._settle(feeds.get("base"))
+        self._settle(feeds)
         tagged = None
         for name, rows in feeds.items():
             if name not in FEEDS:
                 raise ValueError(f"unknown feed {name!r}")
             if name != "base":  # a row without an account meets no base row
                 rows = rows.where(F.col(KEY_COLUMNS[name]).isNotNull())
-            t = tag_feed(name, rows).withColumn(BUCKET, self._bucket(_tagged_name(name, KEY_COLUMNS[name])))
+            others = [_tagged_name(name, c) for c in SCHEMAS[name].fieldNames()]
+            t = tag_feed(name, rows).withColumn(BUCKET, self._bucket(_tagged_name(name, KEY_COLUMNS[name]), *others))
             tagged = t if tagged is None else tagged.unionByName(t)
         path = self._path("received", f"batch={batch_id}")
         if tagged is not None:
@@ -213,11 +225,16 @@ class MonitorStore:
             )
         buckets = self._written_buckets(path)
         if buckets:
-            self._write_monitor(self._monitor_for(buckets))
-        record = self.spark.createDataFrame([(f,) for f in files], "file string")
+            self._write_monitor(self._monitor_for(buckets, [*applied, batch_id]))
+        last_day = self._last_day(feeds)
+        record = self.spark.createDataFrame([(f, last_day) for f in files or [None]], RECORD)
         record.write.mode("overwrite").parquet(self._path("applied", f"batch={batch_id}"))
         return True
 
+    def _last_day(self, feeds: dict[str, DataFrame]) -> dt.date | None:
+        """What the table must know of a batch's days, if anything."""
+        return None
+
     def _written_buckets(self, batch_path: str) -> list[int]:
         """Buckets holding rows of the batch, from its partition folder names (no Spark job)."""
         jvm = self.spark.sparkContext._jvm
@@ -234,14 +251,16 @@ class MonitorStore:
                         found.add(int(name[len(BUCKET) + 1:]))
         return sorted(found)
 
-    def _received(self, name: str, buckets: list[int]) -> DataFrame:
+    def _received(self, name: str, buckets: list[int], batches: list[str]) -> DataFrame:
         df = self._read(self._path("received"), TAGGED_SCHEMA, _BATCH_FIELD, _FEED_FIELD, _BUCKET_FIELD)
-        # Both filters prune partition folders: only this feed's folders of these buckets are read.
-        return untag(df.where((F.col("feed") == name) & F.col(BUCKET).isin(buckets)), name)
+        # All filters prune partition folders: only this feed's folders of these buckets are read.
+        wanted = (F.col("feed") == name) & F.col(BUCKET).isin(buckets) & F.col("batch").isin(batches)
+        return untag(df.where(wanted), name)
 
-    def _monitor_for(self, buckets: list[int]) -> DataFrame:
-        feeds = (self._received(n, buckets) for n in ("base", "decision", "letter", "change_record"))
-        return campaign_monitor(*feeds).withColumn(BUCKET, self._bucket(KEY))
+    def _monitor_for(self, buckets: list[int], batches: list[str]) -> DataFrame:
+        """The table's rows of `buckets` from the rows that came with `batches`, each with its bucket."""
+        feeds = (self._received(n, buckets, batches) for n in ("base", "decision", "letter", "change_record"))
+        return campaign_monitor(*feeds).withColumn(BUCKET, self._bucket(KEY, *SCHEMAS["base"].fieldNames()))
 
     def _write_monitor(self, df: DataFrame) -> None:
         (
@@ -260,8 +279,8 @@ class LetterExceptionStore(MonitorStore):
     exception is withdrawn still has rows to replace it with.
     """
 
-    def _monitor_for(self, buckets: list[int]) -> DataFrame:
-        feeds = (self._received(n, buckets) for n in ("base", "decision", "letter"))
+    def _monitor_for(self, buckets: list[int], batches: list[str]) -> DataFrame:
+        feeds = (self._received(n, buckets, batches) for n in ("base", "decision", "letter"))
         return judged_letters(*feeds).withColumn(BUCKET, self._bucket(KEY))
 
     def table(self) -> DataFrame:
@@ -269,6 +288,33 @@ class LetterExceptionStore(MonitorStore):
         return super().table().where(F.col("reason").isNotNull())
 
 
+class WrongLetterStore(MonitorStore):
+    """Letters in the wrong language, whichever comes first of the letter and its decision."""
+
+    def _monitor_for(self, buckets: list[int], batches: list[str]) -> DataFrame:
+        feeds = (self._received(n, buckets, batches) for n in ("base", "decision", "letter"))
+        return wrong_language_letters(*feeds).withColumn(BUCKET, self._bucket(KEY))
+
+
+class OverdueLetterStore(MonitorStore):
+    """Decisions and whether a letter followed in time; those overdue follow from the last day seen.
+
+    A day that passes makes decisions overdue without touching their accounts' rows. So the last
+    day of each batch is kept with its record, and compared when the table is read.
+    """
+
+    def _monitor_for(self, buckets: list[int], batches: list[str]) -> DataFrame:
+        feeds = (self._received(n, buckets, batches) for n in ("decision", "letter"))
+        return served_decisions(*feeds).withColumn(BUCKET, self._bucket(ACCOUNT))
+
+    def _last_day(self, feeds: dict[str, DataFrame]) -> dt.date | None:
+        return latest_day(feeds["decision"], feeds["letter"])
+
+    def table(self) -> DataFrame:
+        """The overdue decisions as they stand, in the columns of `overdue_letters`."""
+        return overdue(super().table(), self._records().agg(F.max("last_day")).scalar())
+
+
 # -- taking stored feeds file by file ------------------------------------------------------------
 
 def feed_files(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
@@ -285,6 +331,10 @@ def feed_files(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
     return found
 
 
+def _listed(spark: SparkSession, files: dict[str, dict[str, str]]) -> DataFrame:
+    return spark.createDataFrame([(f,) for own in files.values() for f in own.values()], "file string")
+
+
 def store_for(
     spark: SparkSession, root: str, files: dict[str, dict[str, str]], kind: type[MonitorStore] = MonitorStore
 ) -> MonitorStore:
@@ -296,9 +346,8 @@ def store_for(
     jvm = spark.sparkContext._jvm
     top = jvm.org.apache.hadoop.fs.Path(root)
     fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    there = {f for own in files.values() for f in own.values()}
     for status in fs.listStatus(top) if fs.exists(top) else ():
         store = kind(spark, status.getPath().toString())
-        if store.applied_files() <= there:
+        if store.applied_files().join(_listed(spark, files), "file", "left_anti").isEmpty():
             return store
     return kind(spark, f"{root}/{uuid.uuid4().hex}")

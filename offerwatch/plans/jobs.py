@@ -19,18 +19,25 @@ from offerwatch.config import output_root
 from offerwatch.operators import (
     backlog,
     campaigns,
+    contacts,
     decisions,
     follow_up,
     funnel,
     letters,
     limits,
     monitor,
+    notes,
+    offer_test,
+    orphans,
+    paths,
     preview,
     propensity,
     quality,
     response,
+    shifts,
     sketches,
     smoothing,
+    waiting,
 )
 from offerwatch.plans import audit_run, incremental
 from offerwatch.plans.writing import scratch_table, write_table
@@ -38,7 +45,6 @@ from offerwatch.sources import curated, read_table
 from offerwatch.streaming import calls as stream_calls
 from offerwatch.streaming import decisions as stream_decisions
 from offerwatch.streaming import feeds
-from offerwatch.streaming import letters as stream_letters
 from offerwatch.streaming import monitor as stream_monitor
 
 
@@ -394,6 +400,36 @@ def approval_rate_by_segment_province(spark: SparkSession, folder: str) -> DataF
     return smoothing.smoothed_approval_rates(*_t(spark, folder, "base", "decision"))
 
 
+# -- how the process runs ---------------------------------------------------------------------
+
+def orphan_account_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return orphans.orphan_account_matches(*_t(spark, folder, "base", "call_record", "decision", "change_record", "letter"))
+
+
+def decision_waiting_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return waiting.decision_waiting_curve(*_t(spark, folder, "base", "call_record", "decision"))
+
+
+def approval_rate_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.approval_rate_shifts(*_t(spark, folder, "base", "decision"))
+
+
+def offer_assignment_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return offer_test.offer_assignment_balance(*_t(spark, folder, "base", "offer_assignment"))
+
+
+def usual_account_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return paths.usual_account_paths(*_t(spark, folder, "call_record", "decision", "change_record", "letter"))
+
+
+def campaign_overlap_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return contacts.campaign_overlap_periods(read_table(spark, folder, "campaign_contact"))
+
+
+def declined_caller_words(spark: SparkSession, folder: str) -> DataFrame:
+    return notes.declined_caller_words(*_t(spark, folder, "call_record", "decision"))
+
+
 # -- runs that keep tables --------------------------------------------------------------------
 
 def load_campaign_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,23 +509,11 @@ def stream_approval_rates(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def stream_wrong_language_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    table, ckpt = _stream_paths(spark, folder, "wrong_language_alerts")
-    decided = stream_letters.decided_population(*_t(spark, folder, "base", "decision"))
-    stream_letters.wrong_language_alerts_stream(
-        _feed_stream(spark, folder, "letter"), decided, table, ckpt
-    )
-    try:
-        return spark.read.parquet(table).select(*stream_letters.ALERT_COLUMNS)
-    except AnalysisException:
-        return wrong_language_letters(spark, folder).limit(0)
-
-
 def _upsert(spark: SparkSession, folder: str, name: str, kind: type[incremental.MonitorStore],
-            streamed: tuple[str, ...]) -> DataFrame:
-    """Bring a store up to date with the base table, then with the `streamed` feeds."""
+            streamed: tuple[str, ...], tables: tuple[str, ...] = ("base",)) -> DataFrame:
+    """Bring a store up to date with the feeds that are read as `tables`, then with the `streamed` ones."""
     root = output_root(spark, "streams", _scope(spark, folder), name)
-    files = {"base": incremental.feed_files(spark, folder, "base")}
+    files = {feed: incremental.feed_files(spark, folder, feed) for feed in tables}
     store = incremental.store_for(spark, root, files, kind)
     store.apply_files(files)
     streams = {feed: _feed_stream(spark, folder, feed) for feed in streamed}
@@ -505,3 +529,13 @@ def stream_monitor_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_letter_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and mistimed letters kept from the base table and the decision and letter streams."""
     return _upsert(spark, folder, "letter_exceptions", incremental.LetterExceptionStore, ("decision", "letter"))
+
+
+def stream_wrong_language_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on streamed letters in the wrong language, also those whose decision comes later."""
+    return _upsert(spark, folder, "wrong_letters", incremental.WrongLetterStore, ("letter",), ("base", "decision"))
+
+
+def stream_overdue_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Decisions that got no letter within a week, kept from the decision and letter streams."""
+    return _upsert(spark, folder, "overdue_letters", incremental.OverdueLetterStore, ("decision", "letter"), ())

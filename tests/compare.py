@@ -23,6 +23,8 @@ def _norm(v):
         return float(f"{v:.10g}")
     if isinstance(v, Decimal):
         return float(f"{float(v):.10g}") if v != v.to_integral_value() else int(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(map(_norm, v))
     if isinstance(v, int):
         return v
     if isinstance(v, (dt.date, dt.datetime, str)):

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerwatch.functions.text import clean_name
-from offerwatch.operators import decisions, letters, monitor, response
+from offerwatch.operators import decisions, monitor, overdue, response
 from offerwatch.plans import jobs
 from offerwatch.plans.incremental import MonitorStore
 from offerwatch.sources import read_table
@@ -22,7 +22,6 @@ from offerwatch.sources.schemas import SCHEMAS
 from offerwatch.streaming import calls as stream_calls
 from offerwatch.streaming import decisions as stream_decisions
 from offerwatch.streaming import feeds
-from offerwatch.streaming import letters as stream_letters
 from offerwatch.streaming.monitor import monitor_upsert_stream
 from tests.compare import diff
 
@@ -88,18 +87,6 @@ def test_stream_approval_rates(spark, folder, scratch_dir):
     assert not diff(spark.read.parquet(table).collect(), decisions.approval_decline_rates(whole).collect())
 
 
-def test_stream_wrong_language_alerts(spark, folder, scratch_dir):
-    feed = f"{scratch_dir}/letters"
-    write_chunks(f"{folder}/letter.parquet", feed, 3)
-    table, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    base, decision, letter = (read_table(spark, folder, n) for n in ("base", "decision", "letter"))
-    decided = stream_letters.decided_population(base, decision)
-    stream_letters.wrong_language_alerts_stream(feeds.stream_feed(spark, feed, "letter"), decided, table, ckpt)
-    expected = letters.wrong_language_letters(base, decision, letter).collect()
-    got = spark.read.parquet(table).select(*stream_letters.ALERT_COLUMNS).collect() if expected else []
-    assert not diff(got, expected)
-
-
 def test_hourly_calls_are_final_and_never_double_counted(spark, data_root, scratch_dir):
     folder = str(data_root / "sf0.001")
     feed = f"{scratch_dir}/calls"
@@ -229,6 +216,44 @@ def test_letter_exceptions_are_withdrawn_when_the_letter_comes(spark, growing):
     assert len({r["acct_num"] for r in after if r["reason"] == "missing"}) < len({r["acct_num"] for r in before if r["reason"] == "missing"})
 
 
+STORES = {
+    "monitor_incremental_merge": jobs.campaign_monitor,
+    "stream_monitor_upsert": jobs.campaign_monitor,
+    "stream_letter_exceptions": jobs.letter_exceptions_by_day,
+    "stream_wrong_language_alerts": jobs.wrong_language_letters,
+    "stream_overdue_letters": lambda spark, folder: overdue.overdue_letters(*(read_table(spark, folder, n) for n in ("decision", "letter"))),
+}
+
+
+@pytest.mark.parametrize("name", STORES)
+def test_rows_count_once_if_files_come_after_a_stop(spark, growing, name, monkeypatch):
+    """A run stops after storing its rows; another file comes before the next run."""
+    job, batch = getattr(jobs, name), STORES[name]
+
+    def stop(*_):
+        raise InterruptedError("stopped for the test")
+
+    monkeypatch.setattr(MonitorStore, "_write_monitor", stop)
+    with pytest.raises(Exception, match="stopped for the test"):
+        job(spark, growing)
+    monkeypatch.undo()
+    _late_rows(spark, growing)
+    assert not diff(job(spark, growing).collect(), batch(spark, growing).collect())
+
+
+@pytest.mark.parametrize("name", ["stream_wrong_language_alerts", "stream_overdue_letters"])
+def test_alerts_follow_decisions_that_come_after_the_letter(spark, growing, name):
+    source = f"{growing}/decision.parquet/part-001.parquet"
+    held = pq.read_table(source)
+    pq.write_table(held.slice(0, 0), source)
+    job, batch = getattr(jobs, name), STORES[name]
+    before = job(spark, growing).collect()
+    assert not diff(before, batch(spark, growing).collect())
+    pq.write_table(held, f"{growing}/decision.parquet/part-late.parquet")
+    after = job(spark, growing).collect()
+    assert len(after) > len(before) and not diff(after, batch(spark, growing).collect())
+
+
 def test_monitor_of_empty_feeds_is_empty(spark, data_root, scratch_dir):
     for name in ("base", "decision", "letter", "change_record"):
         table = pq.read_table(f"{data_root}/sf0.001/{name}.parquet").slice(0, 0)
@@ -265,8 +290,9 @@ def test_late_arrivals_over_a_clock_change(spark):
 
 
 def test_cleaning_names_twice_changes_nothing(spark):
-    names = spark.createDataFrame([("ßabc",), (" fRANÇAIS",), ("ǆx",), (None,)], "name string")
+    names = spark.createDataFrame([("ßabc",), (" fRANÇAIS",), ("ǆx",), ("aǰ",), (None,)], "name string")
     once = names.select(clean_name(F.col("name")).alias("name"))
+    assert [r["name"] for r in once.collect()][1::2] == ["Français", "Aǰ"]
     twice = once.select(clean_name(F.col("name")).alias("name"))
     assert once.collect() == twice.collect()
 
