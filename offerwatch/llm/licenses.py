@@ -26,7 +26,7 @@ ship_with_tasks(__name__)
 #: Names of licences in notices. Those of Creative Commons are added below.
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPL v3", "AGPLv3"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License", "Apache 2.0"],
     "Artistic-2.0": ["Artistic License 2.0"],
     "BSD": ["BSD License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
@@ -39,16 +39,20 @@ NAMES = {
     "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPL v2.1", "LGPLv2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL v3", "LGPLv3"],
-    "MIT": ["MIT License"],
+    "MIT": ["MIT License", "MIT"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
     "Zlib": ["zlib License"],
 }
 CREATIVE_COMMONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 for _parts in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
     _long = "-".join(CREATIVE_COMMONS[x] for x in _parts.split("-"))
-    for _version in ("3.0", "4.0"):
-        _kind = "Unported" if _version == "3.0" else "International"
-        NAMES[f"CC-{_parts}-{_version}"] = [f"Creative Commons {_long} {_version}] {_kind} [License", f"CC {_parts} {_version}"]
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _kind = {"3.0": "Unported", "4.0": "International"}.get(_version, "Generic")
+        NAMES[f"CC-{_parts}-{_version}"] = [
+            f"Creative Commons {_long} {_version}] {_kind} [License",
+            f"Creative Commons {_long} License {_version}",
+            f"CC {_parts} {_version}",
+        ]
 
 #: Sentences around a licence's name.
 STATEMENTS = [
@@ -58,6 +62,9 @@ STATEMENTS = [
     "Released under the [{}].",
     "Released under [{}].",
     "Distributed under the terms of the [{}].",
+    "Available under the [{}].",
+    "Published under [{}].",
+    "License: [{}].",
 ]
 
 _GNU_HEADER = (
@@ -92,6 +99,9 @@ TEXTS = {
         "with the License. You may obtain a copy of the License at",
         "[Apache License Version 2.0], January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
         "REPRODUCTION, AND DISTRIBUTION",
+        "Licensed under MIT or [Apache 2.0]",
+        "Licensed under either of MIT license or [Apache License, Version 2.0]",
+        "Licensed under either of [Apache License, Version 2.0] or MIT license",
     ],
     "BSD": [_BSD_START],
     "BSD-2-Clause": [f"{_BSD_CLAUSES} THIS SOFTWARE IS [PROVIDED] BY THE COPYRIGHT [HOLDERS] AND CONTRIBUTORS \"AS IS\""],
@@ -122,6 +132,8 @@ TEXTS = {
         "[granted], provided that the above copyright notice and this permission notice appear in all copies."
     ],
     "MIT": [
+        "Licensed under Apache 2.0 or [MIT]",
+        "Licensed under either of Apache License, Version 2.0 or [MIT license]",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and [associated] "
         "documentation files, to [deal] in the Software without [restriction]",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and [associated] "
@@ -155,6 +167,7 @@ NOTICES = {
 COVERAGE = 0.8
 
 WORD = re.compile(r"\w+(?:\.\w+)*")
+SPELLINGS = {"licence": "license", "licenced": "licensed"}
 VERSION = re.compile(r"v?\.?(\d+(?:\.\d+)*?)(?:\.0)*")
 
 
@@ -163,9 +176,9 @@ def words_of(text: str) -> list[str]:
 
 
 def plain(word: str) -> str:
-    """`word`, or if it is a version its number without a leading v and final zeros."""
+    """`word` in its American spelling, or if it is a version its number without a leading v and final zeros."""
     version = VERSION.fullmatch(word) if word[-1].isdigit() else None
-    return version[1] if version else word
+    return version[1] if version else SPELLINGS.get(word, word)
 
 
 def marked(notice: str) -> tuple[list[str], list[int], list[int]]:
@@ -252,7 +265,7 @@ class Scanner:
         return not any(w in self.telling or w[0].isdigit() for w in between)
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
-        """Licence, coverage, first word and end of each notice in `text`; of overlapping ones the longest match."""
+        """Licence, coverage, first word and end of each notice in `text`; of those named by the same words the longest match."""
         words, near = words_of(text), {}
         for i, word in enumerate(words):
             for k in self.leads.get(word, ()):
@@ -262,15 +275,16 @@ class Scanner:
         found = []
         for k, places in near.items():
             name, notice, needed, _ = self.notices[k]
-            names = {notice[j] for j in needed}
-            reach, done = int(len(notice) / self.coverage) + 1, -1
+            names, different = {notice[j] for j in needed}, set(notice)
+            missing = len(notice) * (1 - self.coverage)
+            reach, done, tried = int(len(notice) / self.coverage) + 1, -1, 0
             for i in places:
                 if i < done or not names.issubset(words[max(0, i - reach + 1) : i + reach]):
                     continue
                 best = None
                 # The notice may start anywhere up to `reach` words before its leading word.
-                for start in range(max(0, done, i - reach + 1), i + 1):
-                    if words[start] not in notice:
+                for start in range(max(tried, done, i - reach + 1), i + 1):
+                    if words[start] not in different or len(different.difference(words[start : start + reach])) > missing:
                         continue
                     pairs = align(words[start : start + reach], notice)
                     first, end = (start + pairs[0][0], start + pairs[-1][0] + 1) if pairs else (start, start + 1)
@@ -278,16 +292,20 @@ class Scanner:
                     if covered < self.coverage or len(pairs) < self.coverage * (end - first):
                         continue
                     if self._states(k, words[start : start + reach], pairs):
-                        best = max(best or (0,), (covered, first - end, -first))
+                        named = [start + a for a, b in pairs if b in (needed[0], needed[-1])]
+                        best = max(best or (0,), (covered, first - end, -first, named[0], named[-1] + 1))
+                tried = 0 if best else i + 1
                 if best:
                     first = -best[2]
                     done = first - best[1]
-                    found.append((round(best[0] * len(notice)), name, best[0], first, done))
-        kept = []
-        for _, name, covered, first, end in sorted(found, key=lambda x: (-x[0], -x[2], x[3], x[1])):
-            if all(end <= a or first >= b for _, _, a, b in kept):
+                    found.append((round(best[0] * len(notice)), name, best[0], first, done, best[3], best[4]))
+        kept, names = [], []
+        for _, name, covered, first, end, *named in sorted(found, key=lambda x: (-x[0], -x[2], x[3], x[1])):
+            place = bisect.bisect(names, named)
+            if (not place or names[place - 1][1] <= named[0]) and (place == len(names) or named[1] <= names[place][0]):
+                names.insert(place, named)
                 kept.append((name, covered, first, end))
-        return sorted(kept, key=lambda x: x[2])
+        return sorted(kept, key=lambda x: (x[2], x[0]))
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -226,9 +226,9 @@ def first_of_each(
         return pd.Series(np.array([simhash(x or b"", shingle) for x in texts], np.uint64).view(np.int64))
 
     # Keys don't tell these rows apart, so their fingerprints are worked out beside them.
-    rows = docs.withColumn("_code", fingerprint(F.col(text).cast("binary")))
-    same = (F.col("_code") == F.col("code")) & F.col(key).eqNullSafe(F.col("chosen"))
-    return once.unionByName(rows.join(again, same, "left_semi").dropDuplicates(["_code"]).drop("_code"))
+    rows = docs.select(F.struct("*").alias("row"), fingerprint(F.col(text).cast("binary")).alias("own"))
+    same = (F.col("own") == F.col("code")) & F.col("row").getField(key).eqNullSafe(F.col("chosen"))
+    return once.unionByName(rows.join(again, same, "left_semi").dropDuplicates(["own"]).select("row.*"))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

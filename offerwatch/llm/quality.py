@@ -46,6 +46,29 @@ BOILERPLATE = (
     "subscribe to our newsletter",
     "skip to content",
     "lorem ipsum",
+    "alle rechte vorbehalten",
+    "alle cookies akzeptieren",
+    "verwendet cookies",
+    "datenschutzerklärung",
+    "allgemeine geschäftsbedingungen",
+    "newsletter abonnieren",
+    "zum inhalt springen",
+    "tous droits réservés",
+    "accepter les cookies",
+    "utilise des cookies",
+    "politique de confidentialité",
+    "conditions d'utilisation",
+    "cliquez ici",
+    "abonnez-vous à notre newsletter",
+    "aller au contenu",
+    "todos los derechos reservados",
+    "aceptar cookies",
+    "utiliza cookies",
+    "política de privacidad",
+    "condiciones de uso",
+    "haga clic aquí",
+    "suscríbete a nuestro boletín",
+    "saltar al contenido",
 )
 
 

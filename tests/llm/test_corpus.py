@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -86,7 +87,7 @@ def test_quality_measures(spark):
 
 def test_quality_takes_out_lines_and_then_documents(spark):
     good = "\n".join(prose(k, 30) for k in range(4))
-    noise = "Home | News | Shop | About\n" + good + "\nAll rights reserved."
+    noise = "Home | News | Shop | About\nTous droits réservés.\n" + good + "\nAll rights reserved.\nAlle Rechte vorbehalten."
     bad = good[:100] + "\n" + "\n".join("BUY!! " * 3 + f"NOW!! {k}" for k in range(60))
     docs = spark.createDataFrame([(1, good, 9), (2, noise, None), (3, bad, 1), (4, None, 1)], "doc_id long, text string, n_chars long")
     assert {tuple(r) for r in quality.clean_documents(docs).collect()} == {(1, good, len(good)), (2, good, len(good))}
@@ -106,6 +107,14 @@ def test_url_rules(spark):
         assert (r["host"], r["path"], r["verdict"], r["rule"]) == (host, path, *expected), r
 
 
+def test_first_of_each_takes_any_column_names(spark):
+    names = ["doc_id", "text", "code", "chosen", "_code", "row", "own", "key"]
+    rows = [(k, t, *names[2:]) for k, t in [(1, prose(1, 50)), (1, prose(2, 50)), (None, prose(3, 50)), (None, prose(3, 50)), (2, prose(4, 50))]]
+    docs = spark.createDataFrame(rows, "doc_id long, " + ", ".join(f"{n} string" for n in names[1:]))
+    kept = near_duplicates.first_of_each(docs)
+    assert kept.columns == names and sorted(map(repr, kept.collect())) == sorted({repr(r) for r in docs.collect()})
+
+
 def test_fingerprints_and_groups(docs, spark):
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -301,6 +310,26 @@ def test_usual_headers_are_known(text, expected):
     assert [found[0] for found in licenses.Scanner(licenses.NOTICES).scan(f"{prose(3, 30)} {text} {prose(4, 30)}")] == [expected]
 
 
+@pytest.mark.parametrize("text,expected", [
+    ("Licensed under MIT or Apache-2.0.", ["Apache-2.0", "MIT"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("License: MIT", ["MIT"]),
+    ("Licence: Apache 2.0", ["Apache-2.0"]),
+    ("Text is available under the Creative Commons Attribution-ShareAlike License 4.0; additional terms may apply.", ["CC-BY-SA-4.0"]),
+    ("The photos were published under CC BY 2.0.", ["CC-BY-2.0"]),
+    ("The license of MIT students is no licence at all.", []),
+])
+def test_short_and_double_notices(text, expected):
+    assert sorted(found[0] for found in licenses.Scanner(licenses.NOTICES).scan(f"{prose(3, 30)} {text} {prose(4, 30)}")) == expected
+
+
+@pytest.mark.parametrize("words", ["licensed under the", "license mit gnu", "creative commons attribution", "apache license version"])
+def test_repeated_leading_words_take_little_time(words):
+    began = time.monotonic()
+    licenses.Scanner(licenses.NOTICES).scan(f"{words} " * 20_000)
+    assert time.monotonic() - began < 20
+
+
 def test_alignment_rises_and_reaches_the_longest_for_unique_words():
     draw = random.Random(2)
     for _ in range(200):
@@ -331,11 +360,29 @@ def test_token_counts_match_every_split(spark, docs):
 
     for _ in range(100):
         word = "".join(draw.choices("abé", k=draw.randint(1, 7)))
-        assert trie.count(word) == best(token_counts.BLANK + word)[1]
+        assert trie[word] == best(token_counts.BLANK + word)[1]
     rows = {r["doc_id"]: r for r in token_counts.count_tokens(docs, scores).collect()}
     assert (rows[0]["n_words"], rows[0]["n_tokens"]) == (0, 0) and rows[6]["n_words"] == 3000
 
 
+def test_very_long_words_are_counted_without_keeping_them(spark):
+    scores = {"a": -2.0, "ab": -2.5, "ba": -2.6, token_counts.BLANK: -1.0}
+    trie = token_counts.Trie(scores)
+    assert trie["ab" * 1_000_000] == 1_000_001 and len(trie) == 0 and len(trie.nodes) == token_counts.DEEPEST
+    assert trie["ab" * 60_000 + "ba"] == 60_002
+
+
+def test_piece_scores_follow_the_texts(spark):
+    """Pieces counted in whole texts, as the vocabulary's own merges split them."""
+    model = token_counts.vocabulary()
+    plain, texts = token_counts.SentencePieceProcessor(model_proto=model), [*TEXTS, "the cat " * 9, "x" * 120_000]
+    scores = token_counts.piece_scores(spark.createDataFrame([(t,) for t in texts], "text string"), model)
+    counts = Counter(plain.id_to_piece(i) for t in texts[:-1] for w in (t or "").split() for i in plain.encode(w))
+    counts.update(plain.id_to_piece(i) for part in ("x" * 50_000, "x" * 50_000, "x" * 20_000) for i in plain.encode(part))
+    total = sum(counts[p] + 1 for p in scores)
+    assert all(s == pytest.approx(np.log((counts[p] + 1) / total)) for p, s in scores.items())
+
+
 def test_the_network_learns_what_stands_around_a_word(spark):
     """Texts in which words follow each other in fixed order score above the same words shuffled."""
     draw, words = random.Random(5), [f"w{k}" for k in range(40)]
