@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from offerwatch.functions import ship_with_tasks
 from offerwatch.llm.common import cut_lineage, per_worker, read
@@ -28,6 +31,9 @@ ship_with_tasks(__name__)
 LENGTH = 2048
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+#: Latin letters whose lower case is one letter, and the same followed by other ASCII characters.
+LETTERS = re.compile(r"[A-Za-zªµºÀ-ÖØ-öø-įı-ž]+")
+LETTERS_AND_MORE = re.compile(rf"({LETTERS.pattern})([!-@\[-`{{-~].*)", re.S)
 #: Words whose ids a worker keeps at a time.
 MOST_WORDS = 600_000
 
@@ -36,32 +42,40 @@ class WordIds(dict):
     """Token ids of words, as little-endian 32-bit bytes, each word tokenized when first asked for.
 
     The vocabulary drops white space and never joins words across it, so a text's ids are its
-    words' ids in a row. Nor does it join a letter with punctuation after it or look at case,
-    which lets "The", "the" and "the," share the work.
+    words' ids in a row. Nor does it join letters with what follows them or look at case, which lets
+    "The", "the" and "the," share the work.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        latin = [chr(c) for c in range(0x80, 0x180) if chr(c).isalpha()]
+        #: How the vocabulary spells letters outside ASCII.
+        self.spelling = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in latin if len(c.lower()) == 1}
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MOST_WORDS:
             self.clear()
-        stem = word.rstrip(b".,;:!?")
-        lower = word.lower()
-        if stem != word and stem and stem.decode()[-1].isalpha():
-            found = self[stem] + self[word[len(stem) :]]
-        elif not word.isalpha():
-            found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        elif lower != word:
-            found = self[lower]
+        text = word.decode()
+        lower = text.lower()
+        if (cut := LETTERS_AND_MORE.fullmatch(text)) is not None:
+            found = self[cut[1].encode()] + self[cut[2].encode()]
+        elif LETTERS.fullmatch(text) is None:
+            found = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        elif lower != text:
+            found = self[lower.encode()]
         else:
-            found = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
+            found = _packed([t.id for t in self.model.tokenize(text.translate(self.spelling))])
         self[word] = found
         return found
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def tokenized(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document its key, ids (compressed), their number, and where it starts in its task's stream.
 
@@ -81,11 +95,11 @@ def tokenized(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: WordIds = per_worker(f"words_{zlib.crc32(tokenizer.encode())}", lambda: WordIds(tokenizer))
         part, start = TaskContext.get().partitionId(), 0
-        pack = pa.Codec("zstd", compression_level=1)
+        pack = pa.Codec("lz4_raw")
         for batch in batches:
             ids, sizes = [], []
             for value in batch.column(1):
-                found = b"".join([words[w] for w in (value.as_py() or b"").split()]) + end
+                found = b"".join(map(words.__getitem__, (value.as_py() or b"").split())) + end
                 sizes.append(len(found) // 4)
                 ids.append(pack.compress(found, asbytes=True))
             ends = start + np.cumsum(sizes, dtype=np.int64)
@@ -123,7 +137,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, key: str = "doc_
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = pa.Codec("zstd")
+        unpack = pa.Codec("lz4_raw")
         for batch in batches:
             part, start, n, ids = (batch.column(k).to_pylist() for k in range(1, 5))
             of, rows = [], []
