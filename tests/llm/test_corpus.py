@@ -418,3 +418,25 @@ def test_empty_tables(spark, docs):
     assert near_duplicates.near_duplicates(none).count() == near_duplicates.first_of_each(none).count() == 0
     assert mixing.mix(none, mixing.repetition_rates(mixing.tempered_weights(none))).count() == 0
     assert quality.clean_documents(none).count() == language_model.score(none).count() == token_counts.count_tokens(none, {}).count() == 0
+
+
+def test_ties_among_nearest_go_to_the_smaller_key(spark):
+    """Equal vectors under many keys, in both orders of storage."""
+    rows = [(k, [1.0, 0.0], "clash") for k in (9, 3, 7, 1, 5, 8)] + [(20, [2.0, 0.0], "clash"), (4, [0.0, 1.0], "clash")]
+    for kept in (rows, rows[::-1]):
+        table = spark.createDataFrame(kept, "vec_id long, embedding array<double>, score string").repartition(3)
+        found = vectors.nearest(table, F.col("vec_id") == 20, k=4).orderBy("rank").collect()
+        assert [tuple(r) for r in found] == [(20, n, key, 2.0) for n, key in enumerate((1, 3, 5, 7), 1)]
+
+
+def test_tables_without_rows_or_with_clashing_names(spark, scratch_dir):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert licenses.scan_licenses(none).count() == 0
+    urls = spark.createDataFrame([], "page_id long, url string")
+    assert url_filter.judge_urls(urls, url_filter.rule_table(spark, url_filter.RULES)).count() == 0
+    names = "page_id long, url string, html string, " + ", ".join(f"{n} string" for n in ("key", "digest", "kept", "payload"))
+    pages = spark.createDataFrame([(1, "u", "a", *"wxyz"), (2, "u", "a", *"wxyz"), (3, None, None, *"wxyz")], names)
+    archives.write_archives(pages.limit(0), f"{scratch_dir}/none")
+    archives.write_archives(pages.repartition(2), f"{scratch_dir}/some")
+    assert archives.read_archives(spark, f"{scratch_dir}/none").count() == 0
+    assert sorted(r["record_type"] for r in archives.read_archives(spark, f"{scratch_dir}/some").collect()) == ["response", "response", "revisit"]
