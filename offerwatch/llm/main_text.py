@@ -67,7 +67,7 @@ TOKEN = re.compile(
     r"|[!?/][^>]*(?:>|\Z))",
     re.S,
 )
-NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden|href)\b\s*(?:=\s*(?:\"([^\"]*)|'([^']*)|([^\s>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)\s*+(?:=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]+)))?""")
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 COMMAS = re.compile("[,،，、]")
 
@@ -83,10 +83,12 @@ MOST_LINKED = 0.7
 
 def _named_aside(rest: str) -> bool:
     """Whether a tag's attributes hide it or name it as no part of an article."""
-    for name, *values in NAMES.findall(rest):
+    for name, *values in ATTRIBUTE.findall(rest):
         value, name = "".join(values), name.lower()
         if name == "hidden" or (name == "aria-hidden" and value.lower() == "true"):
             return True
+        if name == "style" and "display:none" in value.lower().replace(" ", ""):
+            return True
         if name in ("class", "id", "role"):
             for one in value.split():
                 words = [w.lower() for w in WORDS.findall(one)]
@@ -140,7 +142,7 @@ class Page:
 
     def _begin(self, tag: str, rest: str) -> None:
         if tag == "a":
-            self._in_link = any(name.lower() == "href" for name, *_ in NAMES.findall(rest))
+            self._in_link = any(name.lower() == "href" for name, *_ in ATTRIBUTE.findall(rest))
         if tag in ("br", "td", "th"):
             self._add(" ")
         if tag in BLOCKS:

@@ -35,6 +35,8 @@ PAGES = {
     "scripts": ("<article><script>if (a < b) document.write('</p><p>no</p>')</script><style>p{}</style><p>yes<!-- <p>no</p> --></article>", "yes"),
     "unclosed": ("<article><p>One <b>two<br>three<p>four<ul><li>five<li>six</ul></article>", "One two three\nfour\nfive\nsix"),
     "odd attributes": ("""<article><p title="a > b" data-x='<p>'>one</p><p title=">two</p>""", "one"),
+    "words in other attributes": (f'<div style="overflow: hidden" data-role="menu" title="class=ad id=nav"><p id = intro>{STORY[0]}</p>{BODY}</div>', f"{STORY[0]}\n{TEXT}"),
+    "hidden parts": (f"<article>{BODY}<p hidden>a</p><div style='color:red; display: none'>b</div><p aria-hidden=true>c</p></article>", TEXT),
     "table": ("<article><table><tr><th>Day<th>Level<tr><td>Tue</td><td>4 m</td></tr></table></article>", "Day Level\nTue 4 m"),
     "text alone": ("no tags, a < b", "no tags, a < b"),
     "no text": ("<html><nav>Home</nav></html>", ""),
