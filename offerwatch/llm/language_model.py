@@ -1,14 +1,17 @@
-"""Scoring documents by how well a small network predicts each word from the words around it.
+"""Scoring documents by how well a small network predicts each token from the tokens around it.
 
-The network sees two words on either side and gives a probability to every word class. Frequent
-words are classes of their own; the others share classes, in which each has its own share of the
-corpus. A document's score is the sum of the log-probabilities of all its words (a
-pseudo-likelihood). Word counts come from all documents, and every word trains the network: each task trains a copy on its own rows, and the copies are averaged up a tree.
+The network sees two tokens on either side and gives a probability to every token of a public
+vocabulary, in two steps: first to groups of about equally frequent tokens, then to the tokens of
+the group. A document's score is the sum of the log-probabilities of all its tokens, each given
+those around it (a pseudo-likelihood).
+
+Token counts come from all documents, and every token trains the network once. The documents are
+dealt to a few rounds. In each, every task trains a copy of the network on its own share, and the
+copies are averaged up a tree.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,192 +21,244 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from offerwatch.functions import ship_with_tasks
-from offerwatch.llm.common import per_worker, read
+from offerwatch.llm.common import read, stored
+from offerwatch.llm.packing import tokenized, vocabulary
 
 ship_with_tasks(__name__)
 
-#: Words are counted by hash, in this many buckets.
-BUCKETS = 1 << 16
-CLASSES = 256
-#: Classes that hold one frequent word each.
-OWN_CLASS = 192
-HIDDEN = 24
-#: Words seen on either side.
+#: Groups of tokens. The more frequent its tokens, the smaller a group.
+GROUPS = 64
+HIDDEN = 16
+#: Tokens seen on either side.
 SIDE = 2
 PLACES = [p for p in range(-SIDE, SIDE + 1) if p]
-#: Passes over all documents. In each, every word is predicted once.
 ROUNDS = 2
-LEARNING_RATE = 0.1
-BATCH = 1024
+LEARNING_RATE = 0.2
+BATCH = 8192
+#: Tokens of a task in a row that go to the same round, documents kept whole.
+STRETCH = 1 << 16
+#: Tokens that are shuffled, or scored, at a time.
+SPAN = 1 << 20
 #: Copies of the network that one task averages.
-FAN_IN = 16
-MOST_WORDS = 1_000_000
-
-
-class Buckets(dict):
-    """Bucket of each word, A to Z in lower case."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        self[word] = found = zlib.crc32(word.lower()) % BUCKETS
-        return found
+FAN_IN = 8
 
 
-def buckets_of(texts: pa.Array) -> list[np.ndarray]:
-    known: Buckets = per_worker("buckets", Buckets)
-    words = ((text.as_py() or b"").split() for text in texts)
-    return [np.fromiter([known[w] for w in found], np.int32, len(found)) for found in words]
-
-
-def word_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """How often the words of each bucket occur in all documents."""
+def token_counts(tokens: DataFrame, size: int) -> np.ndarray:
+    """How often each of the vocabulary's `size` tokens occurs in all documents."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int64)
+        counts = np.zeros(size, np.int64)
         for batch in batches:
-            for found in buckets_of(batch.column(0)):
-                counts += np.bincount(found, minlength=BUCKETS) if len(found) > BUCKETS else 0
-                if len(found) <= BUCKETS:
-                    np.add.at(counts, found, 1)
+            for ids in _ids_of(batch):
+                np.add.at(counts, ids, 1)
         seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["token", "n"])
 
-    parts = docs.select(F.col(text).cast("binary")).mapInArrow(counted, "bucket long, n long")
-    counts = np.zeros(BUCKETS, np.int64)
-    for row in parts.groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        counts[row["bucket"]] = row["n"]
+    counts = np.zeros(size, np.int64)
+    parts = tokens.select("n", "ids").mapInArrow(counted, "token long, n long")
+    for row in parts.groupBy("token").agg(F.sum("n").alias("n")).collect():  # a row per token of the vocabulary at most
+        counts[row["token"]] = row["n"]
     return counts
 
 
-def word_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each bucket, and the log of its share of the words in that class (one added to each count)."""
-    order = np.argsort(-counts, kind="stable")
-    classes = np.empty(BUCKETS, np.int32)
-    classes[order[:OWN_CLASS]] = np.arange(OWN_CLASS)
-    classes[order[OWN_CLASS:]] = OWN_CLASS + np.arange(BUCKETS - OWN_CLASS) % (CLASSES - OWN_CLASS)
-    totals = np.bincount(classes, weights=counts + 1, minlength=CLASSES)
-    return classes, np.log((counts + 1) / totals[classes])
+def _ids_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Token ids of each text, without the end mark."""
+    unpack = pa.Codec("lz4_raw")
+    for n, ids in zip(batch.column("n").to_pylist(), batch.column("ids")):
+        yield np.frombuffer(unpack.decompress(ids.as_buffer(), decompressed_size=4 * n), "<u4")[:-1]
+
+
+class Ranks:
+    """Tokens by falling frequency, and the groups that they fall into: stretches of those ranks.
+
+    Each group has about the same sum of square roots of counts, which keeps both steps of a
+    prediction short. Each count is taken as one larger, so unseen tokens have a place too.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        order = np.argsort(-counts, kind="stable")
+        self.counts = counts[order] + 1
+        self.rank = np.empty(len(counts), np.min_scalar_type(len(counts)))  # short numbers sort faster
+        self.rank[order] = np.arange(len(counts))
+        mass = np.cumsum(np.sqrt(self.counts))
+        group = np.minimum((mass - np.sqrt(self.counts) / 2) * GROUPS / mass[-1], GROUPS - 1).astype(np.int32)
+        self.starts = np.flatnonzero(np.diff(group, prepend=-1))
+        self.ends = np.append(self.starts[1:], len(counts))
+        self.group = np.repeat(np.arange(len(self.starts), dtype=np.int16), self.ends - self.starts)
 
 
 class Network:
-    """Embeddings per place around a word, one hidden layer, and a softmax over word classes."""
-
-    def __init__(self, weights: np.ndarray | None = None):
-        shapes = [(len(PLACES), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
-        sizes = [int(np.prod(s)) for s in shapes]
-        if weights is None:
-            weights = np.random.default_rng(5).normal(0, 0.1, sum(sizes))
-        self.weights = np.array(weights, np.float32)
-        parts = np.split(self.weights, np.cumsum(sizes)[:-1])
-        self.places, self.shift, self.out, self.bias = (p.reshape(s) for p, s in zip(parts, shapes))
-
-    def hidden(self, around: np.ndarray) -> np.ndarray:
-        total = self.places[0][around[0]] + self.shift
-        for place, seen in zip(self.places[1:], around[1:]):
-            total += place[seen]
-        return np.tanh(total, out=total)
-
-    def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Of each word's class, given the classes around it (one row per place)."""
-        logits = self.hidden(around) @ self.out
-        logits += self.bias
-        chosen = logits[np.arange(len(words)), words]
-        # The hidden layer is bounded, so the exponentials are safe without a shift.
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
-
-    def learn(self, around: np.ndarray, words: np.ndarray, squares: np.ndarray) -> None:
-        """One step of AdaGrad on a batch; `squares` sums up the squared gradients."""
-        hidden, n = self.hidden(around), len(words)
-        wrong = hidden @ self.out + self.bias
-        np.exp(wrong, out=wrong)
-        wrong /= wrong.sum(axis=1, keepdims=True)
-        wrong[np.arange(n), words] -= 1
-        wrong /= n
-        inner = (wrong @ self.out.T) * (1 - hidden**2)
-        cells, flat, size = np.arange(HIDDEN), inner.ravel(), (CLASSES + 1) * HIDDEN
-        places = [np.bincount((seen[:, None] * HIDDEN + cells).ravel(), flat, size) for seen in around]
-        slope = np.concatenate([*places, inner.sum(axis=0), (hidden.T @ wrong).ravel(), wrong.sum(axis=0)], dtype=np.float32)
-        squares += slope * slope
-        self.weights -= LEARNING_RATE * slope / (np.sqrt(squares) + 1e-6)
-
-
-def _in_a_row(found: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of all words in a row, with SIDE marks before, between and after texts; and where the words are."""
-    gap = np.full(SIDE, CLASSES, np.int32)
-    row = np.concatenate([gap, *[x for words in found for x in (classes[words], gap)]])
-    return row, np.flatnonzero(row != CLASSES)
-
-
-def trained(docs: DataFrame, classes: np.ndarray, text: str = "text") -> Network:
-    """A network trained on every document: in each round a copy per task, then their average."""
-    schema = "copy long, share double, weights binary"
-    texts, network = docs.select(F.col(text).cast("binary")), Network()
+    """An embedding per token, scaled by place and summed; a hidden layer; and a softmax in two steps."""
+
+    def __init__(self, ranks: Ranks, weights: bytes | None = None):
+        tokens, groups = len(ranks.group), len(ranks.starts)
+        self.ranks = ranks
+        # The last token stands for the places before and after a text.
+        shapes = [(tokens + 1, HIDDEN), (tokens, HIDDEN), (tokens, 1), (groups, HIDDEN), (groups, 1), (len(PLACES), HIDDEN), (1, HIDDEN)]
+        cuts = np.cumsum([int(np.prod(s)) for s in shapes])
+        fresh = weights is None
+        self.weights = np.zeros(cuts[-1], np.float32) if fresh else np.frombuffer(weights, np.float32).copy()
+        parts = [p.reshape(s) for p, s in zip(np.split(self.weights, cuts[:-1]), shapes)]
+        self.seen, self.out, self.out_bias, self.top, self.top_bias, self.scale, self.shift = parts
+        if fresh:  # starts with every token as likely as it is frequent
+            self.seen[:] = np.random.default_rng(5).normal(0, 0.3, self.seen.shape)
+            self.top[:] = np.random.default_rng(6).normal(0, 0.1, self.top.shape)
+            self.scale[:] = 1
+            self.out_bias[:, 0] = np.log(ranks.counts)
+            self.top_bias[:, 0] = np.log(np.add.reduceat(ranks.counts, ranks.starts))
+            self.out_bias -= self.top_bias[ranks.group]
+            self.top_bias -= np.log(ranks.counts.sum())
+        #: Sums of squared slopes, one for each row of weights.
+        self.squares = {id(p): np.full((len(p), 1), 1e-6, np.float32) for p in parts}
+
+    def _step(self, part: np.ndarray, slope: np.ndarray, rows: slice | np.ndarray = slice(None)) -> None:
+        """AdaGrad on some rows of a part of the weights."""
+        squares = self.squares[id(part)]
+        total = squares[rows] + (np.einsum("ij,ij->i", slope, slope) / slope.shape[1])[:, None]
+        squares[rows] = total
+        slope *= LEARNING_RATE / np.sqrt(total)
+        part[rows] -= slope
+
+    def predict(self, around: np.ndarray, tokens: np.ndarray, learn: bool = False) -> np.ndarray:
+        """Log-probability of each token given those around it (a row per place), all as ranks.
+
+        With `learn`, the network then takes a step towards these tokens.
+        """
+        n, group = len(tokens), self.ranks.group[tokens]
+        order = np.argsort(group, kind="stable")  # a group's tokens side by side
+        around, tokens, group = around[:, order], tokens[order], group[order]
+        found = self.seen.take(around, axis=0)
+        hidden = np.tanh(np.einsum("pnh,ph->nh", found, self.scale) + self.shift)
+        likely, wrong = _softmax(hidden, self.top, self.top_bias, group, n * learn)
+        if learn:
+            back = wrong @ self.top
+            self._step(self.top, wrong.T @ hidden)
+            self._step(self.top_bias, wrong.sum(axis=0)[:, None])
+        cuts = np.searchsorted(group, np.arange(len(self.ranks.starts) + 1))
+        for k in np.flatnonzero((np.diff(cuts) > 0) & (self.ranks.ends - self.ranks.starts > 1)):
+            own, members = slice(cuts[k], cuts[k + 1]), slice(self.ranks.starts[k], self.ranks.ends[k])
+            logs, wrong = _softmax(hidden[own], self.out[members], self.out_bias[members], tokens[own] - members.start, n * learn)
+            likely[own] += logs
+            if learn:
+                back[own] += wrong @ self.out[members]
+                self._step(self.out, wrong.T @ hidden[own], members)
+                self._step(self.out_bias, wrong.sum(axis=0)[:, None], members)
+        if learn:
+            back *= 1 - hidden * hidden
+            self._step(self.shift, back.sum(axis=0)[None])
+            slopes = (back * self.scale[:, None]).reshape(-1, HIDDEN)
+            self._step(self.scale, np.einsum("pnh,nh->ph", found, back))
+            flat = around.ravel()
+            by_token = np.argsort(flat, kind="stable")
+            flat = flat[by_token]
+            first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+            self._step(self.seen, np.add.reduceat(slopes.take(by_token, axis=0), first), flat[first])
+        result = np.empty(n, np.float32)
+        result[order] = likely
+        return result
+
+
+def _softmax(hidden: np.ndarray, out: np.ndarray, bias: np.ndarray, right: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each row's right outcome; and how far all are from right, over `count` if that isn't 0."""
+    odds, rows = hidden @ out.T, np.arange(len(right))
+    odds += bias.T
+    likely = odds[rows, right]
+    np.exp(odds, out=odds)  # the hidden layer is bounded, so this is safe without a shift
+    total = odds @ np.ones(odds.shape[1], np.float32)
+    if count:
+        odds *= (1 / (total * count))[:, None]
+        odds[rows, right] -= 1 / count
+    return likely - np.log(total), odds
+
+
+def _in_a_row(texts: list[np.ndarray], ranks: Ranks) -> np.ndarray:
+    """Ranks of all tokens in a row, with SIDE marks before, between and after texts."""
+    gap = np.full(SIDE, len(ranks.rank), ranks.rank.dtype)
+    return np.concatenate([gap, *[x for ids in texts for x in (ranks.rank[ids], gap)]])
+
+
+def _places(row: np.ndarray, mark: int) -> Iterator[np.ndarray]:
+    """Where the tokens are, at most SPAN at a time."""
+    for start in range(0, len(row), SPAN):
+        yield start + np.flatnonzero(row[start : start + SPAN] != mark)
+
+
+def trained(tokens: DataFrame, ranks: Ranks, batch_size: int = BATCH, passes: int = 1) -> bytes | None:
+    """Weights of a network trained on every token, `passes` times; none if there are no texts."""
+    schema, weights = "copy long, share double, weights binary", None
+    turn_of = F.floor(F.col("part_start") / STRETCH) % ROUNDS
 
     def averaged(key: tuple, copies: pd.DataFrame) -> pd.DataFrame:
-        share = copies["share"].to_numpy()
-        total = sum(s * np.frombuffer(w, np.float32) for s, w in zip(share, copies["weights"])) / share.sum()
-        return pd.DataFrame({"copy": [key[0]], "share": [share.sum()], "weights": [total.astype(np.float32).tobytes()]})
+        total, sum_of = copies["share"].sum(), 0
+        for share, own in zip(copies["share"], copies["weights"]):
+            sum_of = sum_of + np.frombuffer(own, np.float32) * np.float32(share / total)
+        return pd.DataFrame({"copy": [key[0]], "share": [total], "weights": [sum_of.tobytes()]})
 
-    for turn in range(ROUNDS):
+    for turn in range(ROUNDS * passes):
 
-        def train(batches: Iterator[pa.RecordBatch], turn=turn, weights=network.weights) -> Iterator[pa.RecordBatch]:
-            own, seen = Network(weights), 0
-            squares = np.full(len(own.weights), 1e-6, np.float32)
+        def train(batches: Iterator[pa.RecordBatch], weights=weights, turn=turn) -> Iterator[pa.RecordBatch]:
+            own, learned, draw = None, 0, np.random.default_rng(turn)
             for batch in batches:
-                row, at = _in_a_row(buckets_of(batch.column(0)), classes)
-                at = np.random.default_rng(turn).permutation(at)
-                for k in range(0, len(at), BATCH):
-                    some = at[k : k + BATCH]
-                    own.learn(np.stack([row[some + p] for p in PLACES]), row[some], squares)
-                seen += len(at)
-            if seen:
-                columns = [[TaskContext.get().partitionId()], [float(seen)], [own.weights.tobytes()]]
+                own = own or Network(ranks, weights)
+                row = _in_a_row(list(_ids_of(batch)), ranks)
+                for at in _places(row, len(ranks.rank)):
+                    at = draw.permutation(at)
+                    for k in range(0, len(at), batch_size):
+                        some = at[k : k + batch_size]
+                        own.predict(np.stack([row[some + p] for p in PLACES]), row[some], learn=True)
+                    learned += len(at)
+            if learned:
+                columns = [[TaskContext.get().partitionId()], [float(learned)], [own.weights.tobytes()]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["copy", "share", "weights"])
 
-        copies, count = texts.mapInArrow(train, schema), texts.rdd.getNumPartitions()
+        own_turn = tokens.filter(turn_of == turn % ROUNDS).select("n", "ids")
+        copies, count = own_turn.mapInArrow(train, schema), own_turn.rdd.getNumPartitions()
         while count > 1:
             copies = copies.groupBy(F.floor(F.col("copy") / FAN_IN).alias("copy")).applyInPandas(averaged, schema)
             count = -(-count // FAN_IN)
         for row in copies.collect():  # one at most
-            network = Network(np.frombuffer(row["weights"], np.float32))
-    return network
+            weights = bytes(row["weights"])
+    return weights
 
 
-def score(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of `docs` its words, the sum of their conditional log-probabilities, and the mean.
+def score(
+    docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", batch_size: int = BATCH, passes: int = 1
+) -> DataFrame:
+    """Per row of `docs` its tokens, the sum of their conditional log-probabilities, and the mean.
 
-    The model comes from the same documents. A text without words, null ones included, has the
-    sum 0 and a null mean. Repeated rows and null keys are scored like any others.
+    The network comes from the same documents; small tables need smaller batches or more passes.
+    A text without tokens, null ones included, has the sum 0 and a null mean. Repeated rows and
+    null keys are scored like any others.
     """
-    counts = word_counts(docs, text)
-    classes, shares = word_classes(counts)
-    weights = trained(docs, classes, text).weights
-    fields = [("n_words", T.LongType()), ("log_likelihood", T.DoubleType()), ("mean_log_likelihood", T.DoubleType())]
+    tokens = stored(tokenized(docs, tokenizer, key, text), "tokens")
+    size = 1 + max(Tokenizer.from_str(tokenizer).get_vocab().values())
+    ranks = Ranks(token_counts(tokens, size))
+    weights = trained(tokens, ranks, batch_size, passes)
+    fields = [("n_tokens", T.LongType()), ("log_likelihood", T.DoubleType()), ("mean_log_likelihood", T.DoubleType())]
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), *[T.StructField(*f) for f in fields]])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(weights)
+        network = None
         for batch in batches:
-            found = buckets_of(batch.column(1))
-            row, at = _in_a_row(found, classes)
-            logs = np.concatenate([[0.0], *[shares[words] for words in found]])
-            for k in range(0, len(at), BATCH):
-                some = at[k : k + BATCH]
-                around = np.stack([row[some + p] for p in PLACES])
-                logs[1 + k : 1 + k + len(some)] += network.log_probabilities(around, row[some])
-            ends, sizes = np.cumsum([len(words) for words in found]), np.array([len(words) for words in found])
-            sums = np.cumsum(logs)
+            network = network or Network(ranks, weights)
+            texts = list(_ids_of(batch))
+            row, logs = _in_a_row(texts, ranks), [np.zeros(1)]
+            for at in _places(row, len(ranks.rank)):
+                for k in range(0, len(at), BATCH):
+                    some = at[k : k + BATCH]
+                    logs.append(network.predict(np.stack([row[some + p] for p in PLACES]), row[some]))
+            sizes = np.array([len(ids) for ids in texts], np.int64)
+            sums, ends = np.cumsum(np.concatenate(logs), dtype=np.float64), np.cumsum(sizes)
             sums = sums[ends] - sums[ends - sizes]
-            sums[sizes == 0] = 0
             means = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(sums), means], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes), pa.array(sums), means], names=schema.names)
 
-    return docs.select(key, F.col(text).cast("binary").alias("text")).mapInArrow(scored, schema)
+    return tokens.select("key", "n", "ids").mapInArrow(scored, schema)
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every row of ``documents`` under a model of all of them."""
-    return score(read(spark, folder, "documents").select("doc_id", "text"))
+    return score(read(spark, folder, "documents").select("doc_id", "text"), vocabulary())

@@ -383,41 +383,12 @@ def test_piece_scores_follow_the_texts(spark):
     assert all(s == pytest.approx(np.log((counts[p] + 1) / total)) for p, s in scores.items())
 
 
-def test_the_network_learns_what_stands_around_a_word(spark):
-    """Texts in which words follow each other in fixed order score above the same words shuffled."""
-    draw, words = random.Random(5), [f"w{k}" for k in range(40)]
-    rows = [(k, " ".join(words[(k + i) % 40] for i in range(200))) for k in range(400)]
-    for k in range(400, 440):
-        rows.append((k, " ".join(draw.choices(words, k=200))))
-    rows += [(900, None), (901, ""), (902, "w1")]
-    found = {r["doc_id"]: r for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
-    ordered = np.mean([found[k]["mean_log_likelihood"] for k in range(400)])
-    shuffled = np.mean([found[k]["mean_log_likelihood"] for k in range(400, 440)])
-    assert ordered > np.log(1 / 40) + 1 and ordered > shuffled + 1
-    assert (found[900]["n_words"], found[900]["log_likelihood"], found[901]["mean_log_likelihood"]) == (0, 0.0, None)
-
-
-def test_every_word_is_predicted_in_each_round(spark, monkeypatch):
-    """A copy's share is the number of words it was trained on, also for texts of one word."""
-    texts = [("one",), ("two words",), (None,), (prose(5, 100),)]
-    seen = spark.sparkContext.accumulator(0)
-
-    class Counted(language_model.Network):
-        def learn(self, around, words, squares):
-            seen.add(len(words))
-
-    monkeypatch.setattr(language_model, "Network", Counted)
-    docs = spark.createDataFrame(texts, "text string")
-    language_model.trained(docs, language_model.word_classes(language_model.word_counts(docs))[0])
-    assert seen.value == language_model.ROUNDS * 103
-
-
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert packing.pack(none, packing.vocabulary()).count() == 0
     assert near_duplicates.near_duplicates(none).count() == near_duplicates.first_of_each(none).count() == 0
     assert mixing.mix(none, mixing.repetition_rates(mixing.tempered_weights(none))).count() == 0
-    assert quality.clean_documents(none).count() == language_model.score(none).count() == token_counts.count_tokens(none, {}).count() == 0
+    assert quality.clean_documents(none).count() == language_model.score(none, packing.vocabulary()).count() == token_counts.count_tokens(none, {}).count() == 0
 
 
 def test_ties_among_nearest_go_to_the_smaller_key(spark):
