@@ -15,8 +15,8 @@ all its rows replaced, and untouched buckets are never read or rewritten.
 Every step is an idempotent overwrite keyed by the batch id, and the record of the batch is
 written last: a batch applied twice changes nothing, and after a stop the next run redoes the
 half-applied one. Until its record is there, a batch's rows are read by no other batch, so they
-count once even if more files have come and the next run takes them all together. Stored feeds are taken file by file, so a row counts as new because its file is
-new, whatever date it bears.
+count once even if more files have come and the next run takes them all together. Stored feeds are
+taken file by file, so a row counts as new because its file is new, whatever date it bears.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Writing result tables so that reruns replace them and readers never see half a result."""
+"""Writing result tables. A rerun replaces a table in place, so there is none to read until it has finished."""
 
 from __future__ import annotations
 
@@ -14,8 +14,9 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     """Write `df` as Parquet at `path`, replacing what was there, and return it read back.
 
     Spark's commit protocol publishes the files only when every task has succeeded, so a job
-    that loses executors mid-way retries tasks and never leaves a partial table behind. Reading
-    the result back also cuts the lineage: later steps start from the written files.
+    that loses executors mid-way retries tasks and never leaves a partial table behind. A job that
+    stops altogether leaves no table until the next run. Reading the result back also cuts the
+    lineage: later steps start from the written files.
     """
     writer = df.write.mode("overwrite")
     if partition_by:

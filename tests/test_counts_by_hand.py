@@ -7,7 +7,7 @@ from decimal import Decimal as M
 
 import pytest
 
-from offerwatch.operators import decisions, funnel, letters, limits, response
+from offerwatch.operators import decisions, funnel, letters, limits, quality, response
 from tests.fixtures import d
 from tests.test_follow_up import rows, table
 
@@ -67,6 +67,15 @@ EXPECTED = {
     funnel.decisions_without_call: (["decision", "call_record"], [(4, "DL", None), (4, "DL", None), (8, "ap", d(3, 3))]),
     funnel.call_to_decision_lag: (["call_record", "decision"], [(2, 1), (-1, 1)]),
     funnel.decision_to_letter_lag: (["decision", "letter"], [(6, 1), (-3, 1)]),
+    funnel.response_rate_by_offer_amount: (["base", "call_record"], [(M("500.00"), 4, 3, 0.75), (M("1.00"), 0, 0, None)]),
+    limits.limit_increase_totals: (["base", "decision", "change_record"], [
+        ("AP", 2, 1, M("1000.00"), M("900.00")), ("DL", 10, 2, M("5000.00"), M("6500.00"))]),
+    limits.mismatch_direction_summary: (["base", "decision", "change_record"], [("under", 1, 1, M("100.00"), M("100.00"))]),
+    quality.nonstandard_code_values: (["decision", "letter"], [
+        ("decision_status", None, 1), ("decision_status", "ap", 1), ("letter_code", "re001", 1), ("language", None, 1)]),
+    quality.clean_decisions: (["decision"], [
+        (1, "AP", d(3, 4), None), (1, "DL", d(3, 3), None), (2, None, d(3, 1), None), *[(4, "DL", None, None)] * 2,
+        (8, "AP", d(3, 3), None), (None, "DL", d(3, 3), None)]),
 }
 
 
@@ -74,3 +83,9 @@ EXPECTED = {
 def test_result_by_hand(feeds, operator):
     inputs, expected = EXPECTED[operator]
     assert rows(operator(*[feeds[name] for name in inputs])) == sorted(expected, key=repr)
+
+
+def test_records_of_unknown_accounts(feeds):
+    others = {name: feed for name, feed in feeds.items() if name != "base"}
+    assert rows(quality.orphan_records(feeds["base"], others)) == [
+        ("call_record", 1, 1), ("change_record", 0, 0), ("decision", 1, 1), ("letter", 1, 1)]
