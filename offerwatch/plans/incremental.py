@@ -255,7 +255,9 @@ class MonitorStore:
         df = self._read(self._path("received"), TAGGED_SCHEMA, _BATCH_FIELD, _FEED_FIELD, _BUCKET_FIELD)
         # All filters prune partition folders: only this feed's folders of these buckets are read.
         wanted = (F.col("feed") == name) & F.col(BUCKET).isin(buckets) & F.col("batch").isin(batches)
-        return untag(df.where(wanted), name)
+        # Spark guesses a feed's size from its share of the common layout's columns, far too low: it
+        # would send millions of rows to every executor through the driver. So joins sort and merge.
+        return untag(df.where(wanted), name).hint("merge")
 
     def _monitor_for(self, buckets: list[int], batches: list[str]) -> DataFrame:
         """The table's rows of `buckets` from the rows that came with `batches`, each with its bucket."""

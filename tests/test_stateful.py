@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from offerwatch.functions.text import clean_name
 from offerwatch.operators import decisions, monitor, overdue, response
 from offerwatch.plans import jobs
-from offerwatch.plans.incremental import MonitorStore
+from offerwatch.plans.incremental import LetterExceptionStore, MonitorStore
 from offerwatch.sources import read_table
 from offerwatch.sources.schemas import SCHEMAS
 from offerwatch.streaming import calls as stream_calls
@@ -313,3 +313,10 @@ def test_hourly_calls_drop_late_rows_and_keep_hours_apart(spark, scratch_dir):
         assert got == {("2026-03-08 02:00:00", 1), ("2026-03-08 03:00:00", 1), ("2026-03-09 12:00:00", 1)}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_stored_feeds_are_never_sent_whole_to_every_executor(spark, folder, scratch_dir):
+    store = LetterExceptionStore(spark, scratch_dir, buckets=2)
+    store.apply_batch("a", {feed: read_table(spark, folder, feed) for feed in ("base", "decision", "letter")})
+    plan = store._monitor_for([0, 1], ["a"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
