@@ -158,6 +158,11 @@ def test_campaign_monitor_composed_multiplies_rows(t):
     assert f[10] == Counter({(n, n, "0"): 8})
 
 
+def test_campaign_monitor_composed_keeps_its_partitions_small(spark, t):
+    df = monitor.campaign_monitor_composed(t.base, t.decision, t.letter, t.change_record)
+    assert df.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("sample", [None, "odd", "sf0.001"])
 def test_monitor_formulation_diff_matches_full_product(spark, t, data_root, sample):
     t = load_tables(spark, str(data_root / sample)) if sample else t
