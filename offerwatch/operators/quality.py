@@ -29,25 +29,26 @@ def short_value(df: DataFrame, column: str) -> Column:
 def column_profile(name: str, df: DataFrame) -> DataFrame:
     """Per column of `df`: table rows, NULLs and distinct non-NULL values.
 
-    One aggregation pass per table; Spark expands the distinct counts over the columns and
-    de-duplicates map-side before the shuffle.
+    Each column is read and grouped alone, so a task holds the values of one column at a time, and
+    a column of few values shrinks to those before the shuffle.
     """
-    aggs = [F.count("*").alias("_rows")]
-    for c in df.columns:
-        aggs.append(F.count(c).alias(f"_nn_{c}"))
-        aggs.append(F.count_distinct(short_value(df, c)).alias(f"_d_{c}"))
-    stats = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            (F.col("_rows") - F.col(f"_nn_{c}")).alias("nulls"),
-            F.col(f"_d_{c}").alias("distinct_values"),
-        )
-        for c in df.columns
-    ]
-    return stats.select(
-        F.lit(name).alias("table_name"), F.col("_rows").alias("rows"), F.explode(F.array(*rows)).alias("p")
-    ).select("table_name", "p.column_name", "rows", "p.nulls", "p.distinct_values")
+    value, n = F.col("value"), F.col("n")
+
+    def total(counts: Column) -> Column:
+        return F.coalesce(F.sum(counts), F.lit(0))
+
+    return _union(
+        [
+            df.groupBy(short_value(df, c).alias("value")).agg(F.count("*").alias("n")).agg(
+                F.lit(name).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                total(n).alias("rows"),
+                total(F.when(value.isNull(), n)).alias("nulls"),
+                F.count(value).alias("distinct_values"),
+            )
+            for c in df.columns
+        ]
+    )
 
 
 def table_quality_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from offerwatch.operators import decisions, funnel, letters, limits, monitor, response
+from offerwatch.operators import decisions, funnel, letters, limits, monitor, quality, response
 from offerwatch.sources import load_tables
 from tests.fixtures import d, edge_tables
 
@@ -203,3 +203,11 @@ def test_kpi_summary(t):
     assert r.responders == 3 and close(r.response_rate, 0.3)
     assert r.mismatched_accounts == 2 and r.unapplied_accounts == 1
     assert r.missing_letter_accounts == 1 and r.wrong_language_accounts == 3
+
+
+def test_quality_report_groups_each_column_alone(t):
+    report = quality.table_quality_report({"letter": t.letter, "none": t.letter.limit(0)})
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+    rows = report.where("table_name = 'none'").collect()
+    assert len(rows) == len(t.letter.columns)
+    assert all((r["rows"], r["nulls"], r["distinct_values"]) == (0, 0, 0) for r in rows)
